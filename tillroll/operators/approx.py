@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.rollups import PRODUCT_ORDER
+from tillroll.operators.rollups import product_order
 
 RSD = 0.005
 QUANTILE_ACCURACY = 10_000
@@ -67,7 +67,7 @@ def approx_top_products(clean: DataFrame, n: int = 20) -> DataFrame:
         clean.filter(F.col("StockCode").isNotNull() & F.col("Description").isNotNull())
         .groupBy("StockCode", "Description")
         .agg(F.sum("Revenue").alias("Total_Revenue"))
-        .orderBy(*PRODUCT_ORDER)
+        .orderBy(*product_order())
         .limit(n)
         .select("StockCode", "Description", F.col("Total_Revenue").cast("double").alias("est_revenue"))
     )

@@ -170,7 +170,8 @@ def drop_exact_duplicates(dated: DataFrame) -> DataFrame:
     )
 
 
-def _typed_from_groups(groups: DataFrame, *extra: Column) -> DataFrame:
+def typed_from_groups(groups: DataFrame, *extra: Column) -> DataFrame:
+    """Duplicate groups as typed lines (parsed Quantity and UnitPrice), plus ``extra`` columns."""
     return groups.select(
         "InvoiceNo",
         "StockCode",
@@ -187,7 +188,7 @@ def _typed_from_groups(groups: DataFrame, *extra: Column) -> DataFrame:
 def split_cancellations(groups: DataFrame) -> DataFrame:
     """Tag each duplicate group 'cancellation' (InvoiceNo starts with 'C') or 'active'."""
     branch = F.when(F.coalesce(F.col("InvoiceNo").startswith("C"), F.lit(False)), "cancellation")
-    return _typed_from_groups(groups, branch.otherwise("active").alias("branch"))
+    return typed_from_groups(groups, branch.otherwise("active").alias("branch"))
 
 
 def active_lines(split: DataFrame) -> DataFrame:
@@ -241,6 +242,29 @@ def _fate_label(code: Column) -> Column:
     return F.element_at(F.array(*[F.lit(f) for f in FATES]), code + F.lit(1))
 
 
+def typed_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Row-level typing: the duplicate key (null for a bad date), ``date_ok`` and the fate code.
+
+    ``keep`` names extra input columns to carry along (such as the export
+    position of a line).
+    """
+    staged = _typed_stage(lines, {c: F.col(c) for c in BUSINESS_COLUMNS}, list(keep or []))
+    ts = F.col("_ts")
+    ok = ts.isNotNull()
+    keys = _staged_key_exprs()
+    return staged.select(
+        *(keep or []),
+        *[F.when(ok, e).alias(name) for e, name in zip(keys, KEY_COLUMNS)],
+        ok.alias("date_ok"),
+        _fate_code(ts, keys[0], keys[6], keys[7]).alias("_fate_code"),
+    )
+
+
+def fate_label(code: Column) -> Column:
+    """The fate name of an integer fate code."""
+    return _fate_label(code)
+
+
 def classify_groups(lines: DataFrame) -> DataFrame:
     """Every raw row, aggregated into typed duplicate groups tagged with their fate.
 
@@ -254,17 +278,9 @@ def classify_groups(lines: DataFrame) -> DataFrame:
     would be pushed below the aggregate and re-evaluate the whole parse in
     the scan's filter, while a filter on an aggregate stays above it.
     """
-    staged = _typed_stage(lines, {c: F.col(c) for c in BUSINESS_COLUMNS}, [])
-    ts = F.col("_ts")
-    ok = ts.isNotNull()
-    keys = _staged_key_exprs()
-    keyed = staged.select(
-        *[F.when(ok, e).alias(name) for e, name in zip(keys, KEY_COLUMNS)],
-        ok.alias("date_ok"),
-        _fate_code(ts, keys[0], keys[6], keys[7]).alias("_fate_code"),
-    )
     return (
-        keyed.groupBy(*KEY_COLUMNS, "date_ok")
+        typed_lines(lines)
+        .groupBy(*KEY_COLUMNS, "date_ok")
         .agg(F.count(F.lit(1)).alias("copies"), F.max("_fate_code").alias("_fate_code"))
         .select(*KEY_COLUMNS, "date_ok", "copies", _fate_label(F.col("_fate_code")).alias("fate"))
     )
@@ -272,7 +288,7 @@ def classify_groups(lines: DataFrame) -> DataFrame:
 
 def clean_from_groups(groups: DataFrame) -> DataFrame:
     """``sales_clean`` from classified groups."""
-    kept = _typed_from_groups(groups.filter(F.col("fate") == "clean"))
+    kept = typed_from_groups(groups.filter(F.col("fate") == "clean"))
     return (
         kept.transform(flag_guests)
         .transform(line_revenue)
@@ -283,7 +299,7 @@ def clean_from_groups(groups: DataFrame) -> DataFrame:
 
 def cancellations_from_groups(groups: DataFrame) -> DataFrame:
     """``cancellations`` from classified groups."""
-    kept = _typed_from_groups(groups.filter(F.col("fate") == "cancellation"))
+    kept = typed_from_groups(groups.filter(F.col("fate") == "cancellation"))
     return kept.transform(calendar_columns).select(*CANCELLATION_COLUMNS)
 
 

@@ -96,12 +96,14 @@ def product_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-PRODUCT_ORDER = [F.desc("Total_Revenue"), F.asc("StockCode"), F.asc("Description")]
+def product_order() -> list:
+    """Revenue descending, then StockCode and Description ascending."""
+    return [F.desc("Total_Revenue"), F.asc("StockCode"), F.asc("Description")]
 
 
 def top_products(clean: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` products with the highest revenue; ties by StockCode, then Description."""
-    return product_totals(clean).orderBy(*PRODUCT_ORDER).limit(n)
+    return product_totals(clean).orderBy(*product_order()).limit(n)
 
 
 def product_revenue_pareto(clean: DataFrame) -> DataFrame:

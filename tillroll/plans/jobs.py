@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, cleaning, kpis, quality, reports, rfm, rollups
-from tillroll.sources import tables
+from tillroll.plans import batch
+from tillroll.plans.storage import scratch_folder
+from tillroll.sources import csv, tables
+
+# Catalog database the reporting entry points publish into.
+REPORTS_DATABASE = "retail_reports"
 
 
 class _Run:
@@ -297,3 +302,33 @@ def approx_recency_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_products(_Run(spark, root).clean)
+
+
+# Whole runs: they write their tables under a new folder in the session's
+# checkpoint folder and return row counts or report rows.
+
+
+def clean_and_analyse(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_folder(spark, "clean-and-analyse")
+    return batch.clean_and_analyse(spark, tables.raw_lines(spark, root), out)
+
+
+def _published(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_folder(spark, "publish")
+    lines = tables.raw_lines(spark, root)
+    batch.clean_and_analyse(spark, lines, out)
+    batch.write_sales_raw(lines, out)
+    return batch.publish_run(spark, out, REPORTS_DATABASE)
+
+
+def publish_tables(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, root)
+
+
+def sql_reports(spark: SparkSession, root: str) -> DataFrame:
+    _published(spark, root).collect()
+    return batch.sql_reports(spark, REPORTS_DATABASE)
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    return csv.csv_export(_Run(spark, root).clean, scratch_folder(spark, "csv-export"))
