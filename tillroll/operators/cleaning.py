@@ -20,8 +20,8 @@ task. Everything after the duplicate check depends only on the group key, so
 those filters run on the aggregated groups, and Catalyst pushes filters on
 the key below the aggregate.
 
-``classify_groups`` is the same work for the audit: it keeps rows with a bad
-date as one collapsed group, so a single pass yields every step's count.
+``classify_groups`` is the same work for the audit: it keeps the rows with a
+bad date as groups of their own, so a single pass yields every step's count.
 """
 
 from __future__ import annotations
@@ -243,19 +243,22 @@ def _fate_label(code: Column) -> Column:
 
 
 def typed_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Row-level typing: the duplicate key (null for a bad date), ``date_ok`` and the fate code.
+    """Row-level typing: the duplicate key, ``date_ok`` and the fate code.
+
+    The key columns are plain (not guarded by the date test), so that a
+    filter on one of them, which Catalyst pushes below the duplicate
+    aggregate, never drags the date parse into the scan's filter.
 
     ``keep`` names extra input columns to carry along (such as the export
     position of a line).
     """
     staged = _typed_stage(lines, {c: F.col(c) for c in BUSINESS_COLUMNS}, list(keep or []))
     ts = F.col("_ts")
-    ok = ts.isNotNull()
     keys = _staged_key_exprs()
     return staged.select(
         *(keep or []),
-        *[F.when(ok, e).alias(name) for e, name in zip(keys, KEY_COLUMNS)],
-        ok.alias("date_ok"),
+        *[e.alias(name) for e, name in zip(keys, KEY_COLUMNS)],
+        ts.isNotNull().alias("date_ok"),
         _fate_code(ts, keys[0], keys[6], keys[7]).alias("_fate_code"),
     )
 
@@ -268,8 +271,8 @@ def fate_label(code: Column) -> Column:
 def classify_groups(lines: DataFrame) -> DataFrame:
     """Every raw row, aggregated into typed duplicate groups tagged with their fate.
 
-    Rows with a bad date keep a null key, so they collapse into one group
-    whose ``copies`` is their number. ``fate`` is 'bad_date', 'cancellation',
+    Rows with a bad date have a null InvoiceDate in the key and the fate
+    'bad_date'; their ``copies`` add up to the number of such rows. ``fate`` is 'bad_date', 'cancellation',
     'bad_price', 'bad_quantity' or 'clean'; ``copies - 1`` rows of every
     dated group are duplicates.
 

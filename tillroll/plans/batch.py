@@ -1,8 +1,9 @@
 """The whole batch run and the reporting entry points.
 
 ``clean_and_analyse`` reads the raw lines once: the duplicate groups are
-built by one scan and one shuffle and persisted, the fact table and the
-cancellations are written from them, and every analysis then reads the
+built by one scan and one shuffle and written as a table partitioned by
+fate, the fact table and the cancellations are written from their
+partitions, and every analysis then reads the
 written fact table (columnar, pruned to the columns it needs) instead of
 recomputing the cleaning. Written tables cut the lineage, so a lost
 executor only recomputes its share of the current stage. Each output is
@@ -18,7 +19,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,13 +49,12 @@ def clean_and_analyse(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
     Returns one row per written output: table_name and rows.
     """
     out = out_dir.rstrip("/")
-    groups = cleaning.classify_groups(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = _write(cleaning.clean_from_groups(groups), f"{out}/sales_clean")
-        cancelled = _write(cleaning.cancellations_from_groups(groups), f"{out}/cancellations")
-        counts = _write(cleaning.step_counts(groups), f"{out}/_step_counts")
-    finally:
-        groups.unpersist()
+    groups = cleaning.classify_groups(lines)
+    groups.write.mode("overwrite").partitionBy("fate").parquet(f"{out}/_line_groups")
+    groups = spark.read.parquet(f"{out}/_line_groups")
+    clean = _write(cleaning.clean_from_groups(groups), f"{out}/sales_clean")
+    cancelled = _write(cleaning.cancellations_from_groups(groups), f"{out}/cancellations")
+    counts = _write(cleaning.step_counts(groups), f"{out}/_step_counts")
 
     _write(cleaning.cleaning_log_from_counts(counts), f"{out}/cleaning_log")
     monthly = _write(rollups.monthly_revenue(clean), f"{out}/monthly_revenue")

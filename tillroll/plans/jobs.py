@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, cleaning, kpis, quality, reports, rfm, rollups
 from tillroll.plans import batch
-from tillroll.plans.storage import scratch_folder
+from tillroll.plans.storage import materialize, scratch_folder
 from tillroll.sources import csv, tables
 
 # Catalog database the reporting entry points publish into.
@@ -21,15 +21,27 @@ REPORTS_DATABASE = "retail_reports"
 
 
 class _Run:
-    """Lazily derived tables of one run over a tables folder."""
+    """Derived tables of one run over a tables folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``shared=True`` the classified line groups are written once (a
+    Parquet table partitioned by fate) before the query is planned, because
+    the query reads the clean lines in several branches. Spark reuses an
+    exchange only when two branches are identical after column pruning,
+    which different rollups of the same lines are not; without the written
+    table each branch would redo the scan and the duplicate shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, shared: bool = True):
         self.spark = spark
         self.root = root
         self.lines = tables.raw_lines(spark, root)
-        self.groups = cleaning.classify_groups(self.lines)
+        groups = cleaning.classify_groups(self.lines)
+        if shared:
+            groups = materialize(groups, "line-groups", ["fate"])
+        self.groups = groups
         self.clean = cleaning.clean_from_groups(self.groups)
         self.cancellations = cleaning.cancellations_from_groups(self.groups)
+        self._rfm = None
 
     def dated(self) -> DataFrame:
         return cleaning.parse_dates(self.lines)
@@ -44,7 +56,10 @@ class _Run:
         return cleaning.filter_bad_prices(cleaning.active_lines(self.split()))
 
     def rfm(self) -> DataFrame:
-        return rfm.rfm_metrics(self.clean)
+        """Customer metrics, written once: scoring reads them in several branches."""
+        if self._rfm is None:
+            self._rfm = materialize(rfm.rfm_metrics(self.clean), "rfm-metrics")
+        return self._rfm
 
     def monthly(self) -> DataFrame:
         return rollups.monthly_revenue(self.clean)
@@ -69,27 +84,27 @@ class _Run:
 
 
 def parse_dates(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).dated()
+    return _Run(spark, root, shared=False).dated()
 
 
 def calendar_columns(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.calendar_columns(_Run(spark, root).dated())
+    return cleaning.calendar_columns(_Run(spark, root, shared=False).dated())
 
 
 def drop_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).dedup()
+    return _Run(spark, root, shared=False).dedup()
 
 
 def split_cancellations(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).split()
+    return _Run(spark, root, shared=False).split()
 
 
 def filter_bad_prices(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).priced()
+    return _Run(spark, root, shared=False).priced()
 
 
 def filter_bad_quantities(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.filter_bad_quantities(_Run(spark, root).priced())
+    return cleaning.filter_bad_quantities(_Run(spark, root, shared=False).priced())
 
 
 def flag_guests(spark: SparkSession, root: str) -> DataFrame:
@@ -101,15 +116,15 @@ def line_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_clean(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).clean
+    return _Run(spark, root, shared=False).clean
 
 
 def cancellations(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).cancellations
+    return _Run(spark, root, shared=False).cancellations
 
 
 def cleaning_log(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).log()
+    return _Run(spark, root, shared=False).log()
 
 
 def line_fates(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +135,7 @@ def line_fates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).monthly()
+    return _Run(spark, root, shared=False).monthly()
 
 
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +147,7 @@ def country_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).top_products()
+    return _Run(spark, root, shared=False).top_products()
 
 
 def product_revenue_pareto(spark: SparkSession, root: str) -> DataFrame:
@@ -152,23 +167,23 @@ def guest_revenue_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_country_month(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.revenue_by_country_month(_Run(spark, root).clean)
+    return rollups.revenue_by_country_month(_Run(spark, root, shared=False).clean)
 
 
 def revenue_by_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.revenue_by_weekday_hour(_Run(spark, root).clean)
+    return rollups.revenue_by_weekday_hour(_Run(spark, root, shared=False).clean)
 
 
 def cancelled_products(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.cancelled_products(_Run(spark, root).cancellations)
+    return rollups.cancelled_products(_Run(spark, root, shared=False).cancellations)
 
 
 def product_description_variants(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.product_description_variants(_Run(spark, root).clean)
+    return rollups.product_description_variants(_Run(spark, root, shared=False).clean)
 
 
 def customer_country_spread(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.customer_country_spread(_Run(spark, root).clean)
+    return rollups.customer_country_spread(_Run(spark, root, shared=False).clean)
 
 
 def cancellation_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +227,7 @@ def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def average_order_value(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.average_order_value(_Run(spark, root).clean)
+    return kpis.average_order_value(_Run(spark, root, shared=False).clean)
 
 
 def cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +262,7 @@ def report_headline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_monthly_trend(_Run(spark, root).monthly())
+    return reports.report_monthly_trend(_Run(spark, root, shared=False).monthly())
 
 
 def report_top_countries(spark: SparkSession, root: str) -> DataFrame:
@@ -255,7 +270,7 @@ def report_top_countries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_top_products(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_top_products(_Run(spark, root).top_products())
+    return reports.report_top_products(_Run(spark, root, shared=False).top_products())
 
 
 def report_segment_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -267,11 +282,11 @@ def report_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_cancellations_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_cancellations_by_country(_Run(spark, root).cancellations)
+    return reports.report_cancellations_by_country(_Run(spark, root, shared=False).cancellations)
 
 
 def report_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_cleaning_audit(_Run(spark, root).log())
+    return reports.report_cleaning_audit(_Run(spark, root, shared=False).log())
 
 
 # Delivery checks.
@@ -289,11 +304,11 @@ def late_line_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_customers_by_country(_Run(spark, root).clean)
+    return approx.approx_customers_by_country(_Run(spark, root, shared=False).clean)
 
 
 def approx_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_orders_by_month(_Run(spark, root).clean)
+    return approx.approx_orders_by_month(_Run(spark, root, shared=False).clean)
 
 
 def approx_recency_quartiles(spark: SparkSession, root: str) -> DataFrame:
@@ -301,7 +316,7 @@ def approx_recency_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_top_products(_Run(spark, root).clean)
+    return approx.approx_top_products(_Run(spark, root, shared=False).clean)
 
 
 # Whole runs: they write their tables under a new folder in the session's
@@ -331,4 +346,4 @@ def sql_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
-    return csv.csv_export(_Run(spark, root).clean, scratch_folder(spark, "csv-export"))
+    return csv.csv_export(_Run(spark, root, shared=False).clean, scratch_folder(spark, "csv-export"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -41,3 +41,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint folder for one run's tables."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the checkpoint folder and read it back.
+
+    Used for intermediates that several branches of one plan read: each
+    branch then scans the written table (pruned to its columns) instead of
+    recomputing the shared work.
+    """
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.partitionBy(*(partition_by or [])).parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -23,16 +23,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than cores.
+    """Spread a scan over all cores when it has fewer splits than cores.
 
     A large table already scans in many more splits than there are cores,
     and then nothing changes. A small file with one or two row groups would
-    otherwise run all of its parsing in one or two tasks.
+    otherwise run all of its parsing in one or two tasks. Lines are hashed
+    on their export position, which also puts both copies of a file loaded
+    twice into the same task, where the duplicate check's map-side
+    aggregation merges them before any further shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if {"export_id", "line_no"} <= set(df.columns):
+        return df.repartition(cores, "export_id", "line_no")
+    return df.repartition(cores)
 
 
 def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
