@@ -128,7 +128,8 @@ def cleaning_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_fates(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.line_fates(tables.invoice_lines(spark, root))
+    # line_fates partitions the lines by export position itself.
+    return cleaning.line_fates(tables.read_table(spark, root, tables.INVOICE_LINES))
 
 
 # Rollups.
