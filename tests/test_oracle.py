@@ -29,6 +29,7 @@ CHECKED = {
     "product_revenue_pareto": rollups.PRODUCT_REVENUE_PARETO_SQL,
     "monthly_revenue_growth": rollups.MONTHLY_REVENUE_GROWTH_SQL,
     "line_kind_revenue": rollups.LINE_KIND_REVENUE_SQL,
+    "line_kind_revenue_by_country": rollups.LINE_KIND_REVENUE_BY_COUNTRY_SQL,
     "guest_revenue_share": rollups.GUEST_REVENUE_SHARE_SQL,
     "revenue_by_country_month": rollups.REVENUE_BY_COUNTRY_MONTH_SQL,
     "revenue_by_weekday_hour": rollups.REVENUE_BY_WEEKDAY_HOUR_SQL,

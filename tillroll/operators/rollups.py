@@ -178,6 +178,30 @@ def line_kind_revenue(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     return _with_share(grouped, clean).orderBy(F.desc("revenue"), "line_kind")
 
 
+def line_kind_revenue_by_country(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per non-null country and catalog line kind: lines, revenue, invoices and the
+    kind's share of the country's revenue, to see where shipping and fees weigh most.
+
+    The country totals come from a window over the aggregated (country, kind)
+    rows, a handful per country.
+    """
+    kinds = catalog.select("StockCode", "line_kind")
+    grouped = (
+        clean.filter(F.col("Country").isNotNull())
+        .join(kinds, "StockCode", "left")
+        .withColumn("line_kind", F.coalesce(F.col("line_kind"), F.lit("unknown")))
+        .groupBy("Country", "line_kind")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("Revenue").alias("revenue"),
+            F.countDistinct("InvoiceNo").alias("invoices"),
+        )
+    )
+    country_total = F.sum("revenue").over(Window.partitionBy("Country"))
+    share = F.lit(100.0) * F.col("revenue").cast("double") / F.nullif(country_total, F.lit(0)).cast("double")
+    return grouped.withColumn("country_share", share).orderBy("Country", F.desc("revenue"), "line_kind")
+
+
 def guest_revenue_share(clean: DataFrame) -> DataFrame:
     """Lines, revenue, invoices and revenue share of guests against registered customers."""
     grouped = clean.groupBy("CustomerType").agg(
@@ -486,3 +510,15 @@ SELECT CAST(counts.c // 12 AS INTEGER) AS cohort_year, CAST(counts.c % 12 + 1 AS
   100.0::DOUBLE * active_customers / cohort_size AS retention_pct
 FROM counts JOIN sizes USING (c) ORDER BY 1, 2, 3
 """
+
+LINE_KIND_REVENUE_BY_COUNTRY_SQL = CLEANING_CTES_SQL + """
+SELECT Country, line_kind, lines, revenue, invoices,
+  100.0::DOUBLE * revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY Country), 0)::DOUBLE AS country_share
+FROM (
+  SELECT s.Country, coalesce(k.line_kind, 'unknown') AS line_kind, count(*) AS lines, sum(s.Revenue) AS revenue,
+    count(DISTINCT s.InvoiceNo) AS invoices
+  FROM sales_clean s LEFT JOIN stock_codes k ON s.StockCode = k.StockCode
+  WHERE s.Country IS NOT NULL
+  GROUP BY 1, 2
+) ORDER BY Country, revenue DESC, line_kind
+"""

@@ -163,6 +163,10 @@ def line_kind_revenue(spark: SparkSession, root: str) -> DataFrame:
     return rollups.line_kind_revenue(_Run(spark, root).clean, tables.stock_codes(spark, root))
 
 
+def line_kind_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.line_kind_revenue_by_country(_Run(spark, root, shared=False).clean, tables.stock_codes(spark, root))
+
+
 def guest_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return rollups.guest_revenue_share(_Run(spark, root).clean)
 

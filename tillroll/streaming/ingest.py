@@ -25,7 +25,15 @@ State kept between batches (all Parquet under ``state_dir``):
 * ``sales_clean`` / ``cancellations`` -- the merged fact tables;
 * ``counts``        -- per-batch cleaning counts (they add up);
 * ``daily``         -- per-batch daily revenue under the lateness limit;
-* ``high_water``    -- latest clean invoice time after each batch.
+* ``high_water``    -- latest clean invoice time after each batch;
+* ``monthly`` / ``month_invoices`` -- per-batch monthly revenue deltas and the
+                       (month, invoice) pairs seen so far, partitioned by month.
+
+The cleaning log, the monthly revenue and the daily revenue are kept from
+per-batch deltas, so a batch costs work in proportion to its own lines and
+the months it touches. Customer metrics, the funnel and the segments are
+rescored over the merged fact table after each batch (segments must be
+recomputed over all customers anyway, because quartiles move).
 
 Results never depend on how files are grouped into micro-batches: inside a
 batch, arrivals are ordered by (exported_at, export_id) and every rule that
@@ -41,7 +49,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tillroll.functions.columns import BUSINESS_COLUMNS, apply_na_tokens, is_blank
-from tillroll.operators import cleaning, kpis, rfm, rollups
+from tillroll.operators import cleaning, kpis, rfm
 
 EXPORT_SCHEMA = StructType(
     [StructField(c, StringType()) for c in BUSINESS_COLUMNS]
@@ -183,6 +191,8 @@ class ExportStream:
             self._write(self._batch_counts(typed, new), "counts", batch_id)
             if "daily_revenue" in self.running:
                 self._write_daily(typed, new, batch_id)
+            if "monthly_revenue" in self.running:
+                self._write_monthly(clean_rows, batch_id)
         finally:
             new.unpersist()
 
@@ -252,6 +262,50 @@ class ExportStream:
         )
         self._write(high, "high_water", batch_id)
 
+    def _write_monthly(self, clean_rows: DataFrame, batch_id: int) -> None:
+        """Monthly revenue, units and newly seen invoices of this batch.
+
+        Revenue and units add up across batches. An invoice counts once per
+        month: the (month, invoice) pairs seen so far are kept partitioned by
+        month, so the batch's anti-join reads only the months it touches.
+        """
+        month = _month_index(F.make_date(F.col("Year"), F.col("Month"), F.lit(1)))
+        pairs = (
+            clean_rows.filter(F.col("InvoiceNo").isNotNull())
+            .select("Year", "Month", "InvoiceNo", month.alias("_month"))
+            .distinct()
+            .persist()
+        )
+        try:
+            months = [r[0] for r in pairs.select("_month").distinct().collect()]
+            earlier = self._read("month_invoices", before_batch=batch_id)
+            new_pairs = pairs
+            if earlier is not None and months:
+                known = earlier.filter(F.col("_month").isin(months)).select("Year", "Month", "InvoiceNo")
+                new_pairs = pairs.join(known, ["Year", "Month", "InvoiceNo"], "left_anti")
+            self._write(new_pairs, "month_invoices", batch_id, ["_month"])
+            orders = new_pairs.groupBy("Year", "Month").agg(F.count(F.lit(1)).alias("orders"))
+            sums = clean_rows.groupBy("Year", "Month", "MonthName").agg(
+                F.sum("Revenue").alias("revenue"), F.sum("Quantity").alias("items")
+            )
+            delta = sums.join(orders, ["Year", "Month"], "left").fillna(0, ["orders"])
+            self._write(delta, "monthly", batch_id)
+        finally:
+            pairs.unpersist()
+
+    def monthly_revenue(self) -> DataFrame:
+        """Monthly revenue over everything seen so far, from the per-batch deltas."""
+        return (
+            self._read("monthly")
+            .groupBy("Year", "Month", "MonthName")
+            .agg(
+                F.sum("revenue").cast("decimal(28,2)").alias("Total_Revenue"),
+                F.sum("orders").cast("long").alias("Orders"),
+                F.sum("items").alias("Items_Sold"),
+            )
+            .orderBy("Year", "Month")
+        )
+
     @staticmethod
     def _clean_with_arrival(new: DataFrame) -> DataFrame:
         """Clean lines of the batch with their revenue and first arrival."""
@@ -267,7 +321,7 @@ class ExportStream:
         if "cleaning_log" in self.running:
             self._replace(self.cleaning_log(), "cleaning_log")
         if "monthly_revenue" in self.running:
-            self._replace(rollups.monthly_revenue(clean), "monthly_revenue")
+            self._replace(self.monthly_revenue(), "monthly_revenue")
         if {"rfm_metrics", "conversion_funnel", "customer_segments"} & set(self.running):
             metrics = rfm.rfm_metrics(clean)
             if "rfm_metrics" in self.running:
