@@ -93,3 +93,29 @@ def test_recency_edges_and_scores(spark):
         assert (e._e1, e._e2, e._e3) == edges
         got = rfm.with_recency_score(df).orderBy("Recency").select("R_Score").collect()
         assert [r.R_Score for r in got] == scores
+
+
+def test_rank_ties_break_on_customer_id_as_text(spark):
+    df = spark.createDataFrame([("9", 5, 1), ("17", 5, 1)], "CustomerID string, Frequency long, _n long")
+    df = df.withColumn("_n", F.lit(2).cast("long"))
+    scored = {r.CustomerID: r.F_Score for r in rfm.rank_score(df, "Frequency", "F_Score").collect()}
+    assert scored == {"17": 1, "9": 4}
+
+
+def test_segments_of_all_64_score_triples(spark):
+    triples = [(r, f, m) for r in range(1, 5) for f in range(1, 5) for m in range(1, 5)]
+    df = spark.createDataFrame(triples, "r int, f int, m int")
+    labels = df.select(rfm.segment_label(F.col("r"), F.col("f"), F.col("m")).alias("s")).groupBy("s").count()
+    assert {row.s: row["count"] for row in labels.collect()} == {
+        "Champions": 8,
+        "Loyal Customers": 16,
+        "Promising": 8,
+        "At Risk": 12,
+        "Lost / Inactive": 20,
+    }
+
+
+def test_quantile_score_ascending(spark):
+    df = spark.createDataFrame([(str(v), v) for v in [1, 2, 3, 10, 20, 40]], "CustomerID string, v long")
+    got = [r.s for r in rfm.quantile_score(df, "v", "s", q=4, reverse=False).orderBy("v").collect()]
+    assert got == [1, 1, 2, 3, 4, 4]

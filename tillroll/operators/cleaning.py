@@ -185,9 +185,10 @@ def typed_from_groups(groups: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def split_cancellations(groups: DataFrame) -> DataFrame:
-    """Tag each duplicate group 'cancellation' (InvoiceNo starts with 'C') or 'active'."""
-    branch = F.when(F.coalesce(F.col("InvoiceNo").startswith("C"), F.lit(False)), "cancellation")
+def split_cancellations(groups: DataFrame, prefix: str = "C") -> DataFrame:
+    """Tag each duplicate group 'cancellation' (InvoiceNo starts with ``prefix``,
+    case-sensitive) or 'active'."""
+    branch = F.when(F.coalesce(F.col("InvoiceNo").startswith(prefix), F.lit(False)), "cancellation")
     return typed_from_groups(groups, branch.otherwise("active").alias("branch"))
 
 
@@ -206,12 +207,12 @@ def filter_bad_quantities(priced: DataFrame) -> DataFrame:
     return priced.filter(positive_finite("Quantity"))
 
 
-def flag_guests(lines: DataFrame) -> DataFrame:
-    """Mark blank customers as guests with CustomerID 'GUEST'; other ids stay untrimmed."""
+def flag_guests(lines: DataFrame, placeholder: str = GUEST_ID) -> DataFrame:
+    """Mark blank customers as guests with CustomerID ``placeholder``; other ids stay untrimmed."""
     guest = is_blank("CustomerID")
     return lines.select(
         *[
-            F.when(guest, F.lit(GUEST_ID)).otherwise(F.col(c)).alias(c) if c == "CustomerID" else F.col(c)
+            F.when(guest, F.lit(placeholder)).otherwise(F.col(c)).alias(c) if c == "CustomerID" else F.col(c)
             for c in lines.columns
         ],
         F.when(guest, F.lit("Guest")).otherwise(F.lit("Registered")).alias("CustomerType"),

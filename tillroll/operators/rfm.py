@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,17 @@ SEGMENT_COLUMNS = [
 ]
 
 
-def rfm_metrics(clean: DataFrame) -> DataFrame:
+def rfm_metrics(clean: DataFrame, snapshot: datetime.datetime | None = None) -> DataFrame:
     """Per registered customer: days since last purchase, distinct invoices, total spend.
 
-    The snapshot is the latest clean InvoiceDate (guests included) plus one
-    day; Recency is the elapsed time floored to whole days, so it is at
-    least 1.
+    The snapshot is, unless given, the latest clean InvoiceDate (guests
+    included) plus one day; Recency is the elapsed time floored to whole
+    days, so with the default snapshot it is at least 1.
     """
-    snapshot = clean.agg((F.max("InvoiceDate") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
+    if snapshot is None:
+        moment = clean.agg((F.max("InvoiceDate") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
+    else:
+        moment = clean.sparkSession.range(1).select(F.lit(snapshot).cast("timestamp_ntz").alias("_snapshot"))
     per_customer = (
         clean.filter(F.col("CustomerType") == "Registered")
         .groupBy("CustomerID")
@@ -49,7 +54,7 @@ def rfm_metrics(clean: DataFrame) -> DataFrame:
             F.sum("Revenue").alias("Monetary"),
         )
     )
-    return per_customer.crossJoin(F.broadcast(snapshot)).select(
+    return per_customer.crossJoin(F.broadcast(moment)).select(
         "CustomerID",
         F.timestamp_diff("DAY", F.col("_last"), F.col("_snapshot")).alias("Recency"),
         "Frequency",
@@ -57,28 +62,46 @@ def rfm_metrics(clean: DataFrame) -> DataFrame:
     )
 
 
+def quantile_edges(df: DataFrame, value: str, q: int = 4) -> DataFrame:
+    """One row holding ``_edges``: the q-quantile edges of ``value``, linearly interpolated.
+
+    For fraction p the edge lies at position p x (n - 1) of the ascending
+    values, counted from 0. The exact ``percentile`` aggregate keeps one
+    counter per distinct value and merges map-side, which suits values with
+    a bounded domain such as whole days.
+    """
+    fractions = [i / q for i in range(1, q)]
+    return df.agg(F.percentile(F.col(value), fractions).alias("_edges"))
+
+
+def quantile_score(df: DataFrame, value: str, out: str, q: int = 4, reverse: bool = True) -> DataFrame:
+    """Add ``out``, the value-quantile bin of ``value`` (1..q); equal values share a bin.
+
+    Bins are closed on the right and the minimum falls in the first bin:
+    the bin is 1 plus the number of edges strictly below the value, or, with
+    ``reverse``, q minus that number (so the smallest values score highest).
+    """
+    below = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(value)))
+    score = (F.lit(q) - below) if reverse else (below + F.lit(1))
+    return (
+        df.crossJoin(F.broadcast(quantile_edges(df, value, q)))
+        .withColumn(out, score.cast("int"))
+        .drop("_edges")
+    )
+
+
 def recency_edges(rfm: DataFrame) -> DataFrame:
     """One row: the 25th, 50th and 75th percentiles of Recency, linearly interpolated."""
-    edges = F.percentile(F.col("Recency"), [0.25, 0.5, 0.75])
-    return rfm.agg(edges.alias("_edges")).select(
+    return quantile_edges(rfm, "Recency", 4).select(
         F.col("_edges")[0].alias("_e1"),
         F.col("_edges")[1].alias("_e2"),
         F.col("_edges")[2].alias("_e3"),
     )
 
 
-def _edge_score(value: Column) -> Column:
-    below = [F.when(F.col(e) < value, F.lit(1)).otherwise(F.lit(0)) for e in ("_e1", "_e2", "_e3")]
-    return (F.lit(4) - below[0] - below[1] - below[2]).cast("int")
-
-
 def with_recency_score(rfm: DataFrame) -> DataFrame:
     """Add R_Score: 4 minus the number of quartile edges strictly below Recency."""
-    return (
-        rfm.crossJoin(F.broadcast(recency_edges(rfm)))
-        .withColumn("R_Score", _edge_score(F.col("Recency")))
-        .drop("_e1", "_e2", "_e3")
-    )
+    return quantile_score(rfm, "Recency", "R_Score", q=4, reverse=True)
 
 
 def recency_score(rfm: DataFrame) -> DataFrame:
@@ -100,9 +123,12 @@ def rank_bin(rank: Column, n: Column, q: int = 4) -> Column:
     return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), raw)).cast("int")
 
 
-def with_rank_score(df: DataFrame, value: str, out: str, n_col: str = "_n", q: int = 4) -> DataFrame:
-    """Add ``out``: the rank bin of ``value`` ascending, ties by CustomerID as binary text."""
-    ranked = global_rank(df, [F.col(value).asc(), F.col("CustomerID").asc()], "_rank")
+def rank_score(
+    df: DataFrame, value: str, out: str, tiebreak: str = "CustomerID", q: int = 4, n_col: str = "_n"
+) -> DataFrame:
+    """Add ``out``: the bin of the unique rank of ``value`` ascending, ties by ``tiebreak``
+    as binary text. ``n_col`` holds the number of rows."""
+    ranked = global_rank(df, [F.col(value).asc(), F.col(tiebreak).asc()], "_rank")
     return ranked.withColumn(out, rank_bin(F.col("_rank"), F.col(n_col), q)).drop("_rank")
 
 
@@ -111,9 +137,9 @@ def _with_count(rfm: DataFrame) -> DataFrame:
     return rfm.crossJoin(F.broadcast(n))
 
 
-def rank_score(rfm: DataFrame) -> DataFrame:
+def rank_scores(rfm: DataFrame) -> DataFrame:
     """CustomerID, Frequency, F_Score, Monetary, M_Score (4 = highest)."""
-    scored = with_rank_score(with_rank_score(_with_count(rfm), "Frequency", "F_Score"), "Monetary", "M_Score")
+    scored = rank_score(rank_score(_with_count(rfm), "Frequency", "F_Score"), "Monetary", "M_Score")
     return scored.select("CustomerID", "Frequency", "F_Score", "Monetary", "M_Score")
 
 
@@ -131,8 +157,8 @@ def segment_label(r: Column, f: Column, m: Column) -> Column:
 def customer_segments(rfm: DataFrame) -> DataFrame:
     """Scores, the three-digit RFM code and the named segment per registered customer."""
     scored = with_recency_score(_with_count(rfm))
-    scored = with_rank_score(scored, "Frequency", "F_Score")
-    scored = with_rank_score(scored, "Monetary", "M_Score")
+    scored = rank_score(scored, "Frequency", "F_Score")
+    scored = rank_score(scored, "Monetary", "M_Score")
     r, f, m = F.col("R_Score"), F.col("F_Score"), F.col("M_Score")
     return scored.select(
         "CustomerID",

@@ -217,7 +217,7 @@ def recency_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_score(spark: SparkSession, root: str) -> DataFrame:
-    return rfm.rank_score(_Run(spark, root).rfm())
+    return rfm.rank_scores(_Run(spark, root).rfm())
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
