@@ -157,9 +157,13 @@ def round_half_even(c: str | Column, places: int) -> Column:
 
 
 def to_pence(quantity: str | Column, price: str | Column) -> Column:
-    """Quantity times price in double precision, rounded half to even to pence."""
+    """Quantity times price in double precision, rounded half to even to pence.
+
+    A product too large for decimal(18,2) gives null instead of failing the
+    job under ANSI mode.
+    """
     product = _col(quantity) * _col(price) * F.lit(100.0)
-    return (F.rint(product) / F.lit(100.0)).cast("decimal(18,2)")
+    return (F.rint(product) / F.lit(100.0)).try_cast("decimal(18,2)")
 
 
 def pct_half_even(part: str | Column, whole: str | Column, places: int = 1) -> Column:

@@ -479,7 +479,7 @@ flagged AS (
   )
 ),
 revenue AS (
-  SELECT *, CAST(round_even(Quantity * UnitPrice * 100, 0) / 100 AS DECIMAL(18,2)) AS Revenue FROM flagged
+  SELECT *, TRY_CAST(round_even(Quantity * UnitPrice * 100, 0) / 100 AS DECIMAL(18,2)) AS Revenue FROM flagged
 ),
 sales_clean AS (
   SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,

@@ -60,7 +60,8 @@ def clean_and_analyse(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
     monthly = _write(rollups.monthly_revenue(clean), f"{out}/monthly_revenue")
     by_country = _write(rollups.revenue_by_country(clean), f"{out}/revenue_by_country")
     products = _write(rollups.top_products(clean), f"{out}/top_products")
-    segments = _write(rfm.customer_segments(rfm.rfm_metrics(clean)), f"{out}/customer_segments")
+    metrics = _write(rfm.rfm_metrics(clean), f"{out}/_rfm_metrics")
+    segments = _write(rfm.customer_segments(metrics), f"{out}/customer_segments")
     funnel_counts = kpis.funnel_counts(clean, segments)
     _write(kpis.conversion_funnel(clean, segments), f"{out}/conversion_funnel")
     product_totals = rollups.product_totals(clean)
@@ -93,10 +94,11 @@ def write_sales_raw(lines: DataFrame, out_dir: str) -> None:
     lines.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/sales_raw")
 
 
-def publish_run(spark: SparkSession, out_dir: str, database: str) -> DataFrame:
+def publish_run(spark: SparkSession, out_dir: str, database: str, location: str | None = None) -> DataFrame:
     """Publish the nine report inputs written under ``out_dir`` as ``database`` tables."""
     out = out_dir.rstrip("/")
-    return catalog.publish_tables(spark, {name: f"{out}/{name}" for name in catalog.PUBLISHED_TABLES}, database)
+    sources = {name: f"{out}/{name}" for name in catalog.PUBLISHED_TABLES}
+    return catalog.publish_tables(spark, sources, database, location)
 
 
 def sql_reports(spark: SparkSession, database: str) -> DataFrame:

@@ -338,7 +338,7 @@ def _published(spark: SparkSession, root: str) -> DataFrame:
     lines = tables.raw_lines(spark, root)
     batch.clean_and_analyse(spark, lines, out)
     batch.write_sales_raw(lines, out)
-    return batch.publish_run(spark, out, REPORTS_DATABASE)
+    return batch.publish_run(spark, out, REPORTS_DATABASE, scratch_folder(spark, "reports-database"))
 
 
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:
