@@ -37,7 +37,11 @@ def funnel_counts(clean: DataFrame, rfm: DataFrame) -> DataFrame:
 
 def conversion_funnel(clean: DataFrame, rfm: DataFrame) -> DataFrame:
     """Four stages from orders placed to repeat customers, each as a percent of stage 1."""
-    counts = funnel_counts(clean, rfm)
+    return funnel_from_counts(funnel_counts(clean, rfm))
+
+
+def funnel_from_counts(counts: DataFrame) -> DataFrame:
+    """The four funnel rows from the one-row counts s1..s4."""
     stages = F.array(
         *[
             F.struct(F.lit(label).alias("Stage"), F.col(f"s{i + 1}").cast("long").alias("Count"))

@@ -29,11 +29,17 @@ State kept between batches (all Parquet under ``state_dir``):
 * ``monthly`` / ``month_invoices`` -- per-batch monthly revenue deltas and the
                        (month, invoice) pairs seen so far, partitioned by month.
 
-The cleaning log, the monthly revenue and the daily revenue are kept from
-per-batch deltas, so a batch costs work in proportion to its own lines and
-the months it touches. Customer metrics, the funnel and the segments are
-rescored over the merged fact table after each batch (segments must be
-recomputed over all customers anyway, because quartiles move).
+* ``customer_delta`` / ``customer_invoices`` / ``invoices`` / ``clean_high``
+                    -- per-batch customer deltas, the (customer, invoice)
+                       pairs and invoices seen so far, and the latest clean
+                       time of each batch.
+
+Every running table is kept from per-batch deltas, so a batch never rescans
+the merged fact table: the cleaning log, monthly and daily revenue add up;
+customer metrics combine with max and sum, with distinct invoices checked
+against the narrow pair state. Segments are rescored over all customers
+after each batch (quartiles move as customers arrive), which costs work in
+proportion to the customers, not the lines.
 
 Results never depend on how files are grouped into micro-batches: inside a
 batch, arrivals are ordered by (exported_at, export_id) and every rule that
@@ -193,6 +199,8 @@ class ExportStream:
                 self._write_daily(typed, new, batch_id)
             if "monthly_revenue" in self.running:
                 self._write_monthly(clean_rows, batch_id)
+            if {"rfm_metrics", "conversion_funnel", "customer_segments"} & set(self.running):
+                self._write_customers(clean_rows, batch_id)
         finally:
             new.unpersist()
 
@@ -293,6 +301,77 @@ class ExportStream:
         finally:
             pairs.unpersist()
 
+    def _write_customers(self, clean_rows: DataFrame, batch_id: int) -> None:
+        """Per-customer and per-invoice deltas of this batch.
+
+        The latest time and the revenue of a customer combine across batches
+        with max and sum. Distinct invoices need the pairs seen before: the
+        (customer, invoice) pairs and the invoices (with whether one of
+        their lines had revenue) are kept as narrow state tables, and a
+        batch adds only the pairs and invoices it sees first.
+        """
+        self._write(clean_rows.agg(F.max("InvoiceDate").alias("high")), "clean_high", batch_id)
+        registered = clean_rows.filter(F.col("CustomerType") == "Registered")
+        pairs = registered.filter(F.col("InvoiceNo").isNotNull()).select("CustomerID", "InvoiceNo").distinct()
+        earlier_pairs = self._read("customer_invoices", before_batch=batch_id)
+        if earlier_pairs is not None:
+            pairs = pairs.join(earlier_pairs.select("CustomerID", "InvoiceNo"), ["CustomerID", "InvoiceNo"], "left_anti")
+        pairs = pairs.persist()
+        try:
+            self._write(pairs, "customer_invoices", batch_id)
+            new_invoices = pairs.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("new_invoices"))
+            sums = registered.groupBy("CustomerID").agg(
+                F.max("InvoiceDate").alias("last"), F.sum("Revenue").alias("revenue")
+            )
+            delta = sums.join(new_invoices, "CustomerID", "left").fillna(0, ["new_invoices"])
+            self._write(delta, "customer_delta", batch_id)
+        finally:
+            pairs.unpersist()
+
+        invoices = (
+            clean_rows.filter(F.col("InvoiceNo").isNotNull())
+            .groupBy("InvoiceNo")
+            .agg(F.max(F.col("Revenue") > 0).alias("paid"))
+        )
+        earlier = self._read("invoices", before_batch=batch_id)
+        if earlier is not None:
+            known = earlier.groupBy("InvoiceNo").agg(F.max("paid").alias("_was_paid"))
+            invoices = (
+                invoices.join(known, "InvoiceNo", "left")
+                .filter(F.col("_was_paid").isNull() | (F.col("paid") & ~F.col("_was_paid")))
+                .select("InvoiceNo", "paid", F.col("_was_paid").isNull().alias("first_seen"))
+            )
+        else:
+            invoices = invoices.withColumn("first_seen", F.lit(True))
+        self._write(invoices, "invoices", batch_id)
+
+    def rfm_metrics(self) -> DataFrame:
+        """Customer recency, frequency and spend over everything seen so far, from the deltas."""
+        snapshot = self._read("clean_high").agg((F.max("high") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
+        per_customer = self._read("customer_delta").groupBy("CustomerID").agg(
+            F.max("last").alias("_last"),
+            F.sum("new_invoices").cast("long").alias("Frequency"),
+            F.sum("revenue").cast("decimal(28,2)").alias("Monetary"),
+        )
+        return per_customer.crossJoin(F.broadcast(snapshot)).select(
+            "CustomerID",
+            F.timestamp_diff("DAY", F.col("_last"), F.col("_snapshot")).alias("Recency"),
+            "Frequency",
+            "Monetary",
+        )
+
+    def conversion_funnel(self, metrics: DataFrame) -> DataFrame:
+        """The four funnel stages over everything seen so far."""
+        invoices = self._read("invoices").agg(
+            F.count_if(F.col("first_seen")).alias("s1"),
+            F.count_if(F.col("paid")).alias("s2"),
+        )
+        customers = metrics.agg(
+            F.count(F.lit(1)).alias("s3"),
+            F.count_if(F.col("Frequency") > 1).alias("s4"),
+        )
+        return kpis.funnel_from_counts(invoices.crossJoin(customers))
+
     def monthly_revenue(self) -> DataFrame:
         """Monthly revenue over everything seen so far, from the per-batch deltas."""
         return (
@@ -317,17 +396,15 @@ class ExportStream:
     def _refresh(self, batch_id: int) -> None:
         if not self.running:
             return
-        clean = self.fact()
         if "cleaning_log" in self.running:
             self._replace(self.cleaning_log(), "cleaning_log")
         if "monthly_revenue" in self.running:
             self._replace(self.monthly_revenue(), "monthly_revenue")
         if {"rfm_metrics", "conversion_funnel", "customer_segments"} & set(self.running):
-            metrics = rfm.rfm_metrics(clean)
-            if "rfm_metrics" in self.running:
-                self._replace(metrics, "rfm_metrics")
+            self._replace(self.rfm_metrics(), "rfm_metrics")
+            metrics = self.current("rfm_metrics")
             if "conversion_funnel" in self.running:
-                self._replace(kpis.conversion_funnel(clean, metrics), "conversion_funnel")
+                self._replace(self.conversion_funnel(metrics), "conversion_funnel")
             if "customer_segments" in self.running:
                 self._replace(rfm.customer_segments(metrics), "customer_segments")
         if "daily_revenue" in self.running:
