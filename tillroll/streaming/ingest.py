@@ -256,10 +256,10 @@ class ExportStream:
             )
             .select("_arrival", "_limit")
         )
-        judged = clean.join(F.broadcast(limits), "_arrival", "left").withColumn(
+        assessed = clean.join(F.broadcast(limits), "_arrival", "left").withColumn(
             "_late", F.coalesce(F.col("InvoiceDate") < F.col("_limit"), F.lit(False))
         )
-        daily = judged.groupBy(F.to_date("InvoiceDate").alias("day")).agg(
+        daily = assessed.groupBy(F.to_date("InvoiceDate").alias("day")).agg(
             F.sum(F.when(~F.col("_late"), F.col("Revenue")).otherwise(F.lit(0))).alias("revenue"),
             F.count_if(~F.col("_late")).alias("lines"),
             F.count_if(F.col("_late")).alias("late_lines"),
