@@ -366,6 +366,45 @@ def cleaning_log(lines: DataFrame) -> DataFrame:
     return cleaning_log_from_counts(step_counts(classify_groups(lines)))
 
 
+def _positions_pack(exported: DataFrame) -> bool:
+    """True when every (export_id, line_no) fits one long as ``export_id * 2^32 + line_no``.
+
+    One global aggregate over the two columns (a pruned scan) decides it.
+    """
+    b = exported.agg(
+        F.min("export_id").alias("e0"),
+        F.max("export_id").alias("e1"),
+        F.min("line_no").alias("l0"),
+        F.max("line_no").alias("l1"),
+    ).first()
+    if b.e0 is None:
+        return True
+    return b.e0 >= 0 and b.e1 < 2**31 and b.l0 >= 0 and b.l1 < 2**32
+
+
+def _earliest_lines(typed: DataFrame, key_names: list[str], packed: bool) -> DataFrame:
+    """The earliest physical line (export_id, line_no) of every duplicate group.
+
+    When positions pack into one order-preserving long, the minimum is a
+    plain hash aggregate; otherwise the minimum of the (export_id, line_no)
+    struct is taken, which Spark runs as a sort aggregate.
+    """
+    if packed:
+        position = F.col("export_id") * F.lit(2**32) + F.col("line_no")
+        first = typed.groupBy(*key_names).agg(F.min(position).alias("_p"))
+        return first.select(
+            F.shiftright(F.col("_p"), 32).alias("export_id"),
+            F.col("_p").bitwiseAND(F.lit(2**32 - 1)).alias("line_no"),
+            F.lit(True).alias("_is_keeper"),
+        )
+    first = typed.groupBy(*key_names).agg(F.min(F.struct("export_id", "line_no")).alias("_keeper"))
+    return first.select(
+        F.col("_keeper.export_id").alias("export_id"),
+        F.col("_keeper.line_no").alias("line_no"),
+        F.lit(True).alias("_is_keeper"),
+    )
+
+
 def line_fates(exported: DataFrame) -> DataFrame:
     """Every raw row with its source position and fate.
 
@@ -402,16 +441,7 @@ def line_fates(exported: DataFrame) -> DataFrame:
         line_fate(F.col("_k0"), F.col("_k6"), F.col("_k7")),
     )
     key_names = [f"_k{i}" for i in range(len(keys))]
-    keepers = (
-        typed.filter("_ok")
-        .groupBy(*key_names)
-        .agg(F.min(F.struct("export_id", "line_no")).alias("_keeper"))
-        .select(
-            F.col("_keeper.export_id").alias("export_id"),
-            F.col("_keeper.line_no").alias("line_no"),
-            F.lit(True).alias("_is_keeper"),
-        )
-    )
+    keepers = _earliest_lines(typed.filter("_ok"), key_names, _positions_pack(exported))
     joined = typed.join(keepers, ["export_id", "line_no"], "left")
     copies = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_loads").cast("int"))))
     fate = (

@@ -3,7 +3,7 @@
 ``clean_and_analyse`` reads the raw lines once: the duplicate groups are
 built by one scan and one shuffle and written as a table partitioned by
 fate, the fact table and the cancellations are written from their
-partitions, and every analysis then reads the
+partitions, and every analysis (written by concurrent jobs) then reads the
 written fact table (columnar, pruned to the columns it needs) instead of
 recomputing the cleaning. Written tables cut the lineage, so a lost
 executor only recomputes its share of the current stage. Each output is
@@ -17,6 +17,7 @@ over them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,12 @@ def _write(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def clean_and_analyse(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def clean_and_analyse(spark: SparkSession, lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Clean ``lines`` (raw text after the token rule) and write the nine outputs under ``out_dir``.
 
+    After the fact table is written, the outputs that do not depend on each
+    other are written by concurrent Spark jobs (``parallel_jobs`` at a time),
+    so small rollups do not leave the cluster idle one after another.
     Returns one row per written output: table_name and rows.
     """
     out = out_dir.rstrip("/")
@@ -56,25 +60,35 @@ def clean_and_analyse(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
     cancelled = _write(cleaning.cancellations_from_groups(groups), f"{out}/cancellations")
     counts = _write(cleaning.step_counts(groups), f"{out}/_step_counts")
 
-    _write(cleaning.cleaning_log_from_counts(counts), f"{out}/cleaning_log")
-    monthly = _write(rollups.monthly_revenue(clean), f"{out}/monthly_revenue")
-    by_country = _write(rollups.revenue_by_country(clean), f"{out}/revenue_by_country")
-    products = _write(rollups.top_products(clean), f"{out}/top_products")
-    metrics = _write(rfm.rfm_metrics(clean), f"{out}/_rfm_metrics")
-    segments = _write(rfm.customer_segments(metrics), f"{out}/customer_segments")
-    funnel_counts = kpis.funnel_counts(clean, segments)
-    _write(kpis.conversion_funnel(clean, segments), f"{out}/conversion_funnel")
-    product_totals = rollups.product_totals(clean)
-    best = kpis.best_performers(monthly, by_country, product_totals)
-    summary = kpis.summary_kpis(
-        counts,
-        clean,
-        funnel_counts,
-        kpis.average_order_value(clean),
-        kpis.cancellation_rate(clean, cancelled),
-        best,
-    )
-    _write(summary, f"{out}/summary_kpis")
+    def customers() -> DataFrame:
+        metrics = _write(rfm.rfm_metrics(clean), f"{out}/_rfm_metrics")
+        return _write(rfm.customer_segments(metrics), f"{out}/customer_segments")
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        first = {
+            "cleaning_log": pool.submit(_write, cleaning.cleaning_log_from_counts(counts), f"{out}/cleaning_log"),
+            "monthly_revenue": pool.submit(_write, rollups.monthly_revenue(clean), f"{out}/monthly_revenue"),
+            "revenue_by_country": pool.submit(_write, rollups.revenue_by_country(clean), f"{out}/revenue_by_country"),
+            "top_products": pool.submit(_write, rollups.top_products(clean), f"{out}/top_products"),
+            "customer_segments": pool.submit(customers),
+        }
+        done = {name: future.result() for name, future in first.items()}
+        segments = done["customer_segments"]
+        best = kpis.best_performers(done["monthly_revenue"], done["revenue_by_country"], rollups.product_totals(clean))
+        summary = kpis.summary_kpis(
+            counts,
+            clean,
+            kpis.funnel_counts(clean, segments),
+            kpis.average_order_value(clean),
+            kpis.cancellation_rate(clean, cancelled),
+            best,
+        )
+        second = [
+            pool.submit(_write, kpis.conversion_funnel(clean, segments), f"{out}/conversion_funnel"),
+            pool.submit(_write, summary, f"{out}/summary_kpis"),
+        ]
+        for future in second:
+            future.result()
     return written_counts(spark, out, ANALYSIS_OUTPUTS)
 
 
