@@ -48,7 +48,7 @@ REPORTS: dict[str, tuple[str, str]] = {
         SELECT Country, Total_Revenue, Orders, Customers
         FROM {revenue_by_country}
         ORDER BY Total_Revenue DESC, Country
-        LIMIT 10
+        LIMIT {n}
         """,
     ),
     # The published top products, by description.
@@ -96,7 +96,7 @@ REPORTS: dict[str, tuple[str, str]] = {
         FROM {cancellations}
         GROUP BY COALESCE(Country, '')
         ORDER BY cancellation_rows DESC, Country
-        LIMIT 10
+        LIMIT {n}
         """,
     ),
     # What cleaning removed and why, largest removals first.
@@ -111,9 +111,10 @@ REPORTS: dict[str, tuple[str, str]] = {
 }
 
 
-def run_report(spark: SparkSession, name: str, source: DataFrame | str) -> DataFrame:
-    """Run one report over a DataFrame or a catalog table name."""
+def run_report(spark: SparkSession, name: str, source: DataFrame | str, n: int = 10) -> DataFrame:
+    """Run one report over a DataFrame or a catalog table name; ``n`` is the top-n size."""
     table, text = REPORTS[name]
+    text = text.replace("{n}", str(int(n)))
     if isinstance(source, str):
         return spark.sql(text.replace("{" + table + "}", source))
     return spark.sql(text, **{table: source})
@@ -129,9 +130,9 @@ def report_monthly_trend(monthly_revenue: DataFrame) -> DataFrame:
     return run_report(monthly_revenue.sparkSession, "report_monthly_trend", monthly_revenue)
 
 
-def report_top_countries(revenue_by_country: DataFrame) -> DataFrame:
-    """The ten countries with the highest revenue."""
-    return run_report(revenue_by_country.sparkSession, "report_top_countries", revenue_by_country)
+def report_top_countries(revenue_by_country: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` countries with the highest revenue."""
+    return run_report(revenue_by_country.sparkSession, "report_top_countries", revenue_by_country, n)
 
 
 def report_top_products(top_products: DataFrame) -> DataFrame:
@@ -149,9 +150,9 @@ def report_funnel(conversion_funnel: DataFrame) -> DataFrame:
     return run_report(conversion_funnel.sparkSession, "report_funnel", conversion_funnel)
 
 
-def report_cancellations_by_country(cancellations: DataFrame) -> DataFrame:
-    """The ten countries with the most cancellation lines."""
-    return run_report(cancellations.sparkSession, "report_cancellations_by_country", cancellations)
+def report_cancellations_by_country(cancellations: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` countries with the most cancellation lines."""
+    return run_report(cancellations.sparkSession, "report_cancellations_by_country", cancellations, n)
 
 
 def report_cleaning_audit(cleaning_log: DataFrame) -> DataFrame:
