@@ -22,6 +22,7 @@ CHECKED = {
     "sales_clean": cleaning.SALES_CLEAN_SQL,
     "cancellations": cleaning.CANCELLATIONS_SQL,
     "cleaning_log": cleaning.CLEANING_LOG_SQL,
+    "line_fates": cleaning.LINE_FATES_SQL,
     "monthly_revenue": rollups.MONTHLY_REVENUE_SQL,
     "revenue_by_country": rollups.REVENUE_BY_COUNTRY_SQL,
     "country_groups": rollups.COUNTRY_GROUPS_SQL,

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
     BUSINESS_COLUMNS,
+    NA_TOKENS,
     calendar_exprs,
     is_blank,
     is_cancellation,
@@ -581,3 +582,44 @@ SALES_CLEAN_SQL = CLEANING_CTES_SQL + "SELECT * FROM sales_clean"
 CANCELLATIONS_SQL = CLEANING_CTES_SQL + "SELECT * FROM cancellations"
 
 CLEANING_LOG_SQL = CLEANING_CTES_SQL + "SELECT * FROM cleaning_log"
+
+# Every raw row with its fate; each duplicate group keeps its earliest export
+# position (export_id, then line_no), first load.
+_NA_LIST_SQL = ", ".join("'" + t + "'" for t in NA_TOKENS)
+
+LINE_FATES_SQL = (
+    "WITH physical AS (\n  SELECT export_id, line_no, "
+    + ", ".join(f"{c} AS raw_{c}" for c in BUSINESS_COLUMNS)
+    + ", "
+    + ", ".join(f"CASE WHEN {c} IN ({_NA_LIST_SQL}) THEN NULL ELSE {c} END AS n_{c}" for c in BUSINESS_COLUMNS)
+    + ",\n    row_number() OVER (PARTITION BY export_id, line_no) AS load_no\n  FROM invoice_lines\n)"
+    + r"""
+, typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(n_InvoiceDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+         THEN try_strptime(n_InvoiceDate, '%d/%m/%Y %H:%M') END AS ts,
+    CASE WHEN regexp_full_match(n_Quantity, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(n_Quantity AS DOUBLE) END AS q,
+    CASE WHEN regexp_full_match(n_UnitPrice, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(n_UnitPrice AS DOUBLE) END AS p,
+    CASE WHEN NOT regexp_full_match(n_Quantity, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN n_Quantity END AS qt,
+    CASE WHEN NOT regexp_full_match(n_UnitPrice, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN n_UnitPrice END AS pt
+  FROM physical
+), keyed AS (
+  SELECT *,
+    min(export_id * 4294967296 + line_no) OVER (
+      PARTITION BY n_InvoiceNo, n_StockCode, n_Description, ts, n_CustomerID, n_Country, q, p, qt, pt
+    ) AS keeper,
+    CASE WHEN coalesce(starts_with(n_InvoiceNo, 'C'), false) THEN 'cancellation'
+         WHEN NOT coalesce(p > 0 AND p < 'inf'::DOUBLE, false) THEN 'bad_price'
+         WHEN NOT coalesce(q > 0 AND q < 'inf'::DOUBLE, false) THEN 'bad_quantity'
+         ELSE 'clean' END AS group_fate
+  FROM typed
+)
+SELECT export_id, line_no, raw_InvoiceNo AS InvoiceNo, raw_StockCode AS StockCode, raw_Description AS Description,
+  raw_Quantity AS Quantity, raw_InvoiceDate AS InvoiceDate, raw_UnitPrice AS UnitPrice, raw_CustomerID AS CustomerID,
+  raw_Country AS Country,
+  CASE WHEN ts IS NULL THEN 'bad_date'
+       WHEN export_id * 4294967296 + line_no = keeper AND load_no = 1 THEN group_fate
+       ELSE 'duplicate' END AS fate
+FROM keyed
+"""
+)
