@@ -32,8 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
     twice into the same task, where the duplicate check's map-side
     aggregation merges them before any further shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    if splits >= cores:
         return df
     if {"export_id", "line_no"} <= set(df.columns):
         return df.repartition(cores, "export_id", "line_no")
