@@ -32,3 +32,20 @@ def test_descending_order_and_single_row(spark):
     assert {r.id: r.r for r in ranked.collect()} == {"b": 1, "a": 2, "c": 3}
     one = global_rank(df.limit(1), [F.col("id").asc()], "r")
     assert [r.r for r in one.collect()] == [1]
+
+
+def test_rank_based_quantile_edges_match_percentile(spark):
+    from tillroll.operators import rfm
+
+    rng = random.Random(11)
+    rows = [(f"c{i}", float(rng.choice([rng.randint(1, 9), rng.random() * 1000]))) for i in range(2000)]
+    df = spark.createDataFrame(rows, "CustomerID string, Monetary double")
+    exact = rfm.quantile_edges(df, "Monetary", 4).first()._edges
+    ranked = rfm.quantile_edges(df, "Monetary", 4, method="rank").first()._edges
+    assert len(exact) == len(ranked) == 3
+    for a, b in zip(exact, ranked):
+        assert abs(a - b) <= 1e-9 * max(1.0, abs(a))
+    values = sorted(v for _, v in rows)
+    pos = 0.5 * (len(values) - 1)
+    lo = int(pos)
+    assert abs(ranked[1] - (values[lo] + (values[lo + 1] - values[lo]) * (pos - lo))) < 1e-9

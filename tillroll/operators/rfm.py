@@ -62,19 +62,41 @@ def rfm_metrics(clean: DataFrame, snapshot: datetime.datetime | None = None) ->
     )
 
 
-def quantile_edges(df: DataFrame, value: str, q: int = 4) -> DataFrame:
+def quantile_edges(df: DataFrame, value: str, q: int = 4, method: str = "percentile") -> DataFrame:
     """One row holding ``_edges``: the q-quantile edges of ``value``, linearly interpolated.
 
     For fraction p the edge lies at position p x (n - 1) of the ascending
-    values, counted from 0. The exact ``percentile`` aggregate keeps one
-    counter per distinct value and merges map-side, which suits values with
-    a bounded domain such as whole days.
+    values, counted from 0. ``method="percentile"`` uses the exact
+    ``percentile`` aggregate, which keeps one counter per distinct value and
+    merges map-side: right for values with a bounded domain such as whole
+    days. ``method="rank"`` ranks the values with ``global_rank`` and reads
+    the two neighbours of each position, which suits columns with many
+    distinct values; only 2 (q - 1) rows ever leave the executors.
     """
     fractions = [i / q for i in range(1, q)]
-    return df.agg(F.percentile(F.col(value), fractions).alias("_edges"))
-
-
-def quantile_score(df: DataFrame, value: str, out: str, q: int = 4, reverse: bool = True) -> DataFrame:
+    if method == "percentile":
+        return df.agg(F.percentile(F.col(value), fractions).alias("_edges"))
+    if method != "rank":
+        raise ValueError(f"unknown method {method!r}")
+    values = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    keyed = values.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = global_rank(keyed, [F.col("_v").asc(), F.col("_tie").asc()], "_r")
+    n = values.count()
+    if n == 0:
+        return df.sparkSession.range(1).select(F.lit(None).cast("array<double>").alias("_edges"))
+    wanted = {}
+    for p in fractions:
+        pos = p * (n - 1)
+        wanted[p] = (int(pos), min(int(pos) + 1, n - 1), pos - int(pos))
+    positions = sorted({i + 1 for lo, hi, _ in wanted.values() for i in (lo, hi)})
+    picked = {r._r: r._v for r in ranked.filter(F.col("_r").isin(positions)).select("_r", "_v").collect()}
+    edges = [picked[lo + 1] + (picked[hi + 1] - picked[lo + 1]) * frac for lo, hi, frac in wanted.values()]
+    return df.sparkSession.range(1).select(F.array(*[F.lit(float(e)) for e in edges]).alias("_edges"))
+
+
+def quantile_score(
+    df: DataFrame, value: str, out: str, q: int = 4, reverse: bool = True, method: str = "percentile"
+) -> DataFrame:
     """Add ``out``, the value-quantile bin of ``value`` (1..q); equal values share a bin.
 
     Bins are closed on the right and the minimum falls in the first bin:
@@ -84,7 +106,7 @@ def quantile_score(df: DataFrame, value: str, out: str, q: int = 4, reverse: boo
     below = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(value)))
     score = (F.lit(q) - below) if reverse else (below + F.lit(1))
     return (
-        df.crossJoin(F.broadcast(quantile_edges(df, value, q)))
+        df.crossJoin(F.broadcast(quantile_edges(df, value, q, method)))
         .withColumn(out, score.cast("int"))
         .drop("_edges")
     )
