@@ -32,8 +32,8 @@ def test_plan_has_no_python_and_no_global_window_over_rows(spark, data_dir, name
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line):
-            # A window without a partition may only run over per-range counts or per-country totals.
-            assert "partitionBy" in line or "_range" in line or "PARTITION" in line.upper() or "windowspecdefinition(_range" in line, line
+            # The only global windows allowed run over one row per range of a distributed rank.
+            assert "windowspecdefinition(_range" in line, line
 
 
 def test_fact_scan_reads_only_business_columns(spark, data_dir):

@@ -95,3 +95,19 @@ def test_batch_run_publish_and_reports(spark, data_dir):
     reports = batch.sql_reports(spark, "tillroll_test")
     per_report = {r.report: r["count"] for r in reports.groupBy("report").count().collect()}
     assert per_report["report_funnel"] == 4 and per_report["report_top_countries"] <= 10
+
+
+def test_quarantine_and_manifest_check(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    exported = tables.read_table(spark, root, tables.INVOICE_LINES)
+    folder = tempfile.mkdtemp(prefix="tillroll-fates-") + "/fates"
+    fates = batch.write_line_fates(exported, folder)
+    assert fates.count() == exported.count()
+    rejected = batch.quarantine(folder, spark)
+    removed = jobs.cleaning_log(spark, root).agg(F.sum("rows_removed")).first()[0]
+    assert rejected.count() == removed
+    assert set(rejected.columns) >= {"export_id", "line_no", "fate"}
+    problems = batch.check_manifest(
+        tables.export_files(spark, root), exported, tempfile.mkdtemp(prefix="tillroll-manifest-") + "/p"
+    )
+    assert problems.filter(F.col("status") == "ok").filter(F.col("repeated_rows") == 0).count() == 0

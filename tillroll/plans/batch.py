@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, kpis, reports, rfm, rollups
+from tillroll.operators import cleaning, kpis, quality, reports, rfm, rollups
 from tillroll.sources import catalog
 
 ANALYSIS_OUTPUTS = [
@@ -92,6 +92,35 @@ def clean_and_analyse(spark: SparkSession, lines: DataFrame, out_dir: str, paral
     return written_counts(spark, out, ANALYSIS_OUTPUTS)
 
 
+def write_line_fates(exported: DataFrame, folder: str) -> DataFrame:
+    """Write every raw row with its fate, partitioned by fate, and return them all.
+
+    The partitions other than ``fate=clean`` are the quarantine: each rejected
+    row with its source position (export_id, line_no), its raw texts and the
+    first rule it failed.
+    """
+    fates = cleaning.line_fates(exported)
+    fates.write.mode("overwrite").partitionBy("fate").parquet(folder)
+    return exported.sparkSession.read.parquet(folder).select(*fates.columns)
+
+
+def quarantine(line_fates_folder: str, spark: SparkSession) -> DataFrame:
+    """The rejected rows of a written line-fates table."""
+    return spark.read.parquet(line_fates_folder).filter(F.col("fate") != "clean")
+
+
+def check_manifest(manifest: DataFrame, exported: DataFrame, folder: str) -> DataFrame:
+    """Reconcile delivered files with the manifest before cleaning; write and return the problems.
+
+    Every file whose status is not 'ok' (missing, unannounced, unknown or
+    mismatched count, or loaded twice) is written to ``folder``.
+    """
+    checked = quality.manifest_reconciliation(manifest, exported)
+    problems = checked.filter((F.col("status") != "ok") | (F.col("repeated_rows") > 0))
+    problems.write.mode("overwrite").parquet(folder)
+    return exported.sparkSession.read.parquet(folder)
+
+
 def written_counts(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
     """(table_name, rows) for written output folders."""
     counts = [

@@ -128,8 +128,9 @@ def cleaning_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_fates(spark: SparkSession, root: str) -> DataFrame:
-    # line_fates partitions the lines by export position itself.
-    return cleaning.line_fates(tables.read_table(spark, root, tables.INVOICE_LINES))
+    # line_fates partitions the lines by export position itself, so the scan is not spread.
+    exported = tables.read_table(spark, root, tables.INVOICE_LINES)
+    return batch.write_line_fates(exported, scratch_folder(spark, "line-fates"))
 
 
 # Rollups.
@@ -330,6 +331,7 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_and_analyse(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_folder(spark, "clean-and-analyse")
+    batch.check_manifest(tables.export_files(spark, root), tables.invoice_lines(spark, root), f"{out}/_manifest_problems")
     return batch.clean_and_analyse(spark, tables.raw_lines(spark, root), out)
 
 
