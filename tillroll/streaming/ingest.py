@@ -49,6 +49,8 @@ evaluated per arrival.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,6 +97,7 @@ class ExportStream:
         files_per_trigger: int = 1,
         running: tuple[str, ...] = (),
         lateness_hours: int = LATENESS_HOURS,
+        parallel_jobs: int = 4,
     ):
         unknown = set(running) - set(RUNNING_TABLES)
         if unknown:
@@ -105,6 +108,7 @@ class ExportStream:
         self.files_per_trigger = files_per_trigger
         self.running = running
         self.lateness_hours = lateness_hours
+        self.parallel_jobs = parallel_jobs
 
     # Running the stream.
 
@@ -189,18 +193,25 @@ class ExportStream:
             cond = [groups[c].eqNullSafe(earlier[c]) for c in cleaning.KEY_COLUMNS]
             new = groups.join(earlier, cond, "left_anti")
         new = new.withColumn("fate", cleaning.fate_label(F.col("_fate_code"))).persist()
+        clean_rows = cleaning.clean_from_groups(new)
+        # The writes of one batch do not depend on each other: run them as
+        # concurrent jobs so that small batches do not wait on each other.
+        tasks = [
+            lambda: self._write(new.select(*cleaning.KEY_COLUMNS, "_month"), "seen", batch_id, ["_month"]),
+            lambda: self._write(clean_rows, "sales_clean", batch_id),
+            lambda: self._write(cleaning.cancellations_from_groups(new), "cancellations", batch_id),
+            lambda: self._write(self._batch_counts(typed, new), "counts", batch_id),
+        ]
+        if "daily_revenue" in self.running:
+            tasks.append(lambda: self._write_daily(typed, new, batch_id))
+        if "monthly_revenue" in self.running:
+            tasks.append(lambda: self._write_monthly(clean_rows, batch_id))
+        if {"rfm_metrics", "conversion_funnel", "customer_segments"} & set(self.running):
+            tasks.append(lambda: self._write_customers(clean_rows, batch_id))
         try:
-            self._write(new.select(*cleaning.KEY_COLUMNS, "_month"), "seen", batch_id, ["_month"])
-            clean_rows = cleaning.clean_from_groups(new)
-            self._write(clean_rows, "sales_clean", batch_id)
-            self._write(cleaning.cancellations_from_groups(new), "cancellations", batch_id)
-            self._write(self._batch_counts(typed, new), "counts", batch_id)
-            if "daily_revenue" in self.running:
-                self._write_daily(typed, new, batch_id)
-            if "monthly_revenue" in self.running:
-                self._write_monthly(clean_rows, batch_id)
-            if {"rfm_metrics", "conversion_funnel", "customer_segments"} & set(self.running):
-                self._write_customers(clean_rows, batch_id)
+            with ThreadPoolExecutor(max_workers=self.parallel_jobs) as pool:
+                for future in [pool.submit(task) for task in tasks]:
+                    future.result()
         finally:
             new.unpersist()
 
