@@ -111,3 +111,17 @@ def test_quarantine_and_manifest_check(spark, data_dir):
         tables.export_files(spark, root), exported, tempfile.mkdtemp(prefix="tillroll-manifest-") + "/p"
     )
     assert problems.filter(F.col("status") == "ok").filter(F.col("repeated_rows") == 0).count() == 0
+
+
+def test_command_line_runs_a_query_and_the_batch_run(spark, data_dir, capsys):
+    from tillroll.plans import cli
+
+    root = os.path.join(data_dir, "sf0.001")
+    assert "monthly_revenue" in cli.QUERIES and "sales_clean" in cli.QUERIES
+    assert cli.main(["query", "monthly_revenue", "--tables", root, "--show", "3"]) == 0
+    assert "MonthName" in capsys.readouterr().out
+    out = tempfile.mkdtemp(prefix="tillroll-cli-")
+    assert cli.main(["clean-and-analyse", "--tables", root, "--out", out]) == 0
+    assert cli.main(["publish", "--out", out, "--database", "tillroll_cli"]) == 0
+    assert cli.main(["reports", "--database", "tillroll_cli"]) == 0
+    assert "report_cleaning_audit" in capsys.readouterr().out
