@@ -114,3 +114,18 @@ def test_approximate_top_products(spark, data_dir):
         assert exact[key] >= 0.98 * twentieth
         assert abs(value - exact[key]) <= 0.01 * exact[key]
     con.close()
+
+
+def test_pareto_share_rises_to_one_hundred(spark, small):
+    rows = sorted(jobs.product_revenue_pareto(spark, small).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    shares = [r.cum_share for r in rows]
+    assert all(a <= b for a, b in zip(shares, shares[1:]))
+    assert shares[-1] == 100.0
+
+
+def test_country_labels(spark, small):
+    groups = jobs.country_groups(spark, small).collect()
+    named = [r for r in groups if r.Country_Group == r.Country]
+    assert len(named) == min(10, len(groups))
+    assert all(r.Country_Group == "Other" for r in groups if r.Country_Group != r.Country)
