@@ -129,3 +129,15 @@ def test_country_labels(spark, small):
     named = [r for r in groups if r.Country_Group == r.Country]
     assert len(named) == min(10, len(groups))
     assert all(r.Country_Group == "Other" for r in groups if r.Country_Group != r.Country)
+
+
+def test_breakdowns_add_up(spark, small):
+    by_country = {r.Country: r.Total_Revenue for r in jobs.revenue_by_country(spark, small).collect()}
+    per_month = {}
+    for r in jobs.revenue_by_country_month(spark, small).collect():
+        per_month[r.Country] = per_month.get(r.Country, 0) + r.Total_Revenue
+    assert per_month == by_country
+    shares = [r.revenue_share for r in jobs.guest_revenue_share(spark, small).collect()]
+    assert abs(sum(shares) - 100.0) < 1e-9
+    total = jobs.sales_clean(spark, small).agg(F.sum("Revenue")).first()[0]
+    assert sum(r.revenue for r in jobs.line_kind_revenue(spark, small).collect()) == total
