@@ -1,13 +1,38 @@
-"""One function per job over a folder of tables, ``job(spark, tables_dir) -> DataFrame``."""
+"""One function per job over a folder of tables, ``job(spark, tables_dir) -> DataFrame``.
+
+Each applies one operation to the whole ``documents`` or ``embeddings`` table with the
+settings meant for production. Tokenizer files come from the folder in TOKENIZER_DIR.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import near_dedup
+from tillroll.llm import mixing, near_dedup, packing
+from tillroll.plans.storage import materialize
 from tillroll.sources.tables import read_table
 
 
+def word_tokenizer() -> str:
+    """The word-level tokenizer's file; executors must find it under the same path."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    return mixing.mix(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 2,048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), word_tokenizer())
+    checked = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    return packing.pack(materialize(checked, "token-pieces"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, at 85% shared shingles."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
