@@ -11,8 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import mixing, near_dedup, packing
-from tillroll.plans.storage import materialize
+from tillroll.llm import (
+    language_id, licenses, mixing, near_dedup, nearest, packing, quality_model, quality_rules, token_counts, toxicity,
+)
+from tillroll.llm.samples import fold
+from tillroll.plans.storage import materialize, scratch_folder
 from tillroll.sources.tables import read_table
 
 
@@ -26,6 +29,51 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix(read_table(spark, tables_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by profiles that a quarter of the documents is kept out of."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = language_id.fit(docs.where(~held_out))
+    return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document; a third of the labels is held out of training."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = quality_model.fit(docs, labels.where(~held_out))
+    return quality_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place and how much of the notice is there."""
+    return licenses.scan(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a third of the labels is held out of training."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens by source and language after loading the table as a first batch."""
+    totals = token_counts.TokenTotals(spark, scratch_folder(spark, "token-totals"), {"word_bpe_49k": word_tokenizer()})
+    totals.commit("initial load", added=read_table(spark, tables_dir, "documents"))
+    return totals.totals()
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2,048 tokens."""
     pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), word_tokenizer())
@@ -33,6 +81,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(materialize(checked, "token-pieces"))
 
 
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality_rules.judge(read_table(spark, tables_dir, "documents"), with_text=False)
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, at 85% shared shingles."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))

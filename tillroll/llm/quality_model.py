@@ -107,11 +107,11 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     return train(labelled_sample(docs, labels, id, text, label, per_label))
 
 
-def score(docs: DataFrame, model: QualityModel, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: id and score, the model's probability that its label is 1.
+def score(docs: DataFrame, model: QualityModel, text: str = "text", *, keys: list[str] | None = None, out: str = "score") -> DataFrame:
+    """One row per document: its ``keys`` (doc_id) and ``out``, the model's probability of label 1.
 
     A null or empty text gets the score that the model gives to no evidence. Repeated rows
-    score alike; only the two named columns are read.
+    score alike; columns that aren't named are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, [id], text, "score double", lambda column: {"score": shared.value.scores(column)})
+    return map_texts(docs, keys or ["doc_id"], text, f"`{out}` double", lambda column: {out: shared.value.scores(column)})

@@ -90,12 +90,12 @@ def repeated_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(covered))[first])
 
 
-def judge(docs: DataFrame, id: str = "doc_id", text: str = "text", *, with_text: bool = True) -> DataFrame:
-    """One row per document: its counts, verdict and cleaned text.
+def judge(docs: DataFrame, text: str = "text", *, keys: list[str] | None = None, with_text: bool = True, prefix: str = "") -> DataFrame:
+    """One row per document: its ``keys`` (doc_id), counts, verdict and cleaned text.
 
-    Columns: id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+    Columns, each after ``prefix``: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     kept and, if ``with_text``, cleaned (the lines left). A null text has no words and is
-    rejected, its ``cleaned`` null. Repeated rows are judged alike; other columns aren't read.
+    rejected, its ``cleaned`` null. Repeated rows are judged alike; columns that aren't named are not read.
     """
 
     def work(column: pa.Array) -> dict[str, object]:
@@ -122,10 +122,8 @@ def judge(docs: DataFrame, id: str = "doc_id", text: str = "text", *, with_text:
         if with_text:
             null = column.is_null().to_pylist()
             out["cleaned"] = pa.array([None if n else "\n".join(x[0]) for x, n in zip(lines, null)], pa.string())
-        return out
+        return {prefix + k: v for k, v in out.items()}
 
-    schema = (
-        "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-        "base_failed boolean, kept boolean" + ", cleaned string" * with_text
-    )
-    return map_texts(docs, [id], text, schema, work)
+    kinds = dict.fromkeys(["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], "bigint")
+    kinds |= {"base_failed": "boolean", "kept": "boolean"} | ({"cleaned": "string"} if with_text else {})
+    return map_texts(docs, keys or ["doc_id"], text, ", ".join(f"`{prefix}{k}` {v}" for k, v in kinds.items()), work)

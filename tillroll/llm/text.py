@@ -133,15 +133,15 @@ def map_texts(
     """One result row per document: its ``keys`` and the columns that ``work`` makes of its text.
 
     ``work`` gets the texts of a few documents (about a megabyte) and returns equally long
-    columns by name, in the order of ``schema``.
+    columns by name, in the order of ``schema``. Keys may include the text itself.
     """
-    chosen = docs.select(*keys, F.col(text).cast("string").alias("_text"))
-    kinds = {f.name: f.dataType.simpleString() for f in chosen.schema.fields}
-    full = ", ".join([*(f"`{k}` {kinds[k]}" for k in keys), schema])
+    chosen = docs.select(*(F.col(f"`{k}`") for k in keys), *([] if text in keys else [F.col(text).cast("string")]))
+    at = chosen.columns.index(text)
+    full = ", ".join([*(f"`{k}` {chosen.schema[k].dataType.simpleString()}" for k in keys), schema])
 
     def each(batches):
         for batch in batches:
-            column = batch.column(batch.num_columns - 1)
+            column = batch.column(at)
             _, offsets = utf8(column)
             for i, j in runs(offsets):
                 made = work(column.slice(i, j - i))

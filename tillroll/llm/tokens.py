@@ -58,6 +58,23 @@ class TextTokenizer:
             found = [e.ids for e in self.whole.encode_batch_fast([x or "" for x in column.to_pylist()], add_special_tokens=False)]
             sizes = [len(x) for x in found]
             return np.fromiter(chain.from_iterable(found), np.uint32, sum(sizes)), np.cumsum([0, *sizes])
+        word, at, size, first = self._words(column)
+        sizes = size[word].astype(np.int64)
+        ends = np.cumsum(sizes)
+        step = np.repeat(at[word] - (ends - sizes), sizes)
+        found = self.pool[step + np.arange(len(step))]
+        return found, np.append(0, ends)[first]
+
+    def counts(self, column: pa.Array) -> np.ndarray:
+        """The number of ids of each text."""
+        if not self.by_word:
+            return np.diff(self.ids(column)[1])
+        word, _, size, first = self._words(column)
+        return np.diff(np.append(0, np.cumsum(size[word], dtype=np.int64))[first])
+
+    def _words(self, column: pa.Array) -> tuple[np.ndarray, ...]:
+        """Each word's number among the distinct ones, their places in the pool and sizes, and
+        each text's first word."""
         data, offsets = utf8(column)
         words = words_of(data, offsets)
         distinct, sample, word = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -69,11 +86,7 @@ class TextTokenizer:
             texts = [data[words.starts[k] : words.ends[k]].tobytes().decode() for k in sample[missing]]
             self._learn(distinct[missing], texts)
             at, size = self._find(distinct)
-        sizes = size[word].astype(np.int64)
-        ends = np.cumsum(sizes)
-        step = np.repeat(at[word] - (ends - sizes), sizes)
-        found = self.pool[step + np.arange(len(step))]
-        return found, np.append(0, ends)[words.first]
+        return word, at, size, words.first
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at, size = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int32)
