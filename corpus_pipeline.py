@@ -46,7 +46,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
         F.max(F.expr("taken div size")).cast("int").alias("_times")
     )
     return (
-        docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
+        docs.join(taken.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))  # one plan for all sizes
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
     )
 
