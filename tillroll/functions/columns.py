@@ -49,11 +49,11 @@ NA_TOKENS = [
 
 # Day-first invoice time: day, month and hour with one or two digits, a
 # four-digit year, two-digit minutes and a single space.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 # A number as the export writes it: optional sign, digits, optional point and
 # digits, optional exponent. Anything else ('1,25', '£2.10', 'free') is text.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Only white space, Unicode spaces included.
 BLANK_PATTERN = r"(?U)^\s*$"
@@ -65,6 +65,21 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def elapsed_micros(start: str | Column, end: str | Column) -> Column:
+    """Microseconds between two zone-free times, whatever the session's time zone."""
+    gap = _col(end) - _col(start)
+    units = {"DAY": 86_400_000_000, "HOUR": 3_600_000_000, "MINUTE": 60_000_000, "SECOND": 1_000_000}
+    parts = [F.extract(F.lit(unit), gap) * F.lit(micros).cast("bigint") for unit, micros in units.items()]
+    return sum(parts[1:], parts[0]).cast("bigint")
+
+
+def elapsed_days(start: str | Column, end: str | Column) -> Column:
+    """Whole days between two zone-free times, rounded down."""
+    day = F.lit(86_400_000_000).cast("bigint")
+    gap = elapsed_micros(start, end)
+    return ((gap - F.pmod(gap, day)) / day).cast("bigint")
+
+
 def null_if_na_token(c: str | Column) -> Column:
     """The value, or null when it is one of the export's missing-value tokens."""
     c = _col(c)

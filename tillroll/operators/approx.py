@@ -1,11 +1,10 @@
 """Approximate variants of the rollups, for when exact distinct counts or
 percentiles cost too much.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``): a fixed-size
-sketch per group, merged map-side, so memory does not grow with the number
-of distinct values. ``RSD`` = 0.005 keeps the standard error at half a
-percent, which leaves a 2% error bound four standard errors away; small
-cardinalities are counted exactly by the sketch's sparse form.
+Distinct counts use HyperLogLog sketches of 2^16 registers: a bounded sketch
+per group, merged map-side, so memory does not grow with the number of
+distinct values. The standard error is under half a percent, which leaves a
+2% error bound four standard errors away, and small groups are nearly exact.
 Quantiles use Greenwald-Khanna summaries (``percentile_approx``).
 """
 
@@ -16,31 +15,31 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.rollups import product_order
 
-RSD = 0.005
+REGISTER_BITS = 16
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_customers_by_country(clean: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_customers_by_country(clean: DataFrame, bits: int = REGISTER_BITS) -> DataFrame:
     """Per non-null country: estimated distinct customers (guests as one) and orders."""
     return (
         clean.filter(F.col("Country").isNotNull())
         .groupBy("Country")
         .agg(
-            F.approx_count_distinct("CustomerID", rsd).alias("customers_est"),
-            F.approx_count_distinct("InvoiceNo", rsd).alias("orders_est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("CustomerID", F.lit(bits))).alias("customers_est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("InvoiceNo", F.lit(bits))).alias("orders_est"),
         )
         .orderBy("Country")
     )
 
 
-def approx_orders_by_month(clean: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_orders_by_month(clean: DataFrame, bits: int = REGISTER_BITS) -> DataFrame:
     """Per month: exact revenue, estimated distinct orders and customers."""
     return (
         clean.groupBy("Year", "Month")
         .agg(
             F.sum("Revenue").alias("Total_Revenue"),
-            F.approx_count_distinct("InvoiceNo", rsd).alias("orders_est"),
-            F.approx_count_distinct("CustomerID", rsd).alias("customers_est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("InvoiceNo", F.lit(bits))).alias("orders_est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("CustomerID", F.lit(bits))).alias("customers_est"),
         )
         .orderBy("Year", "Month")
     )

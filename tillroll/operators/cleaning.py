@@ -338,7 +338,7 @@ def cleaning_log_from_counts(counts: DataFrame) -> DataFrame:
     """The audit table (step, rows_removed, reason) from ``step_counts``."""
     guest_text = F.concat(
         F.format_number(F.col("guest_rows"), 0),
-        F.lit(" clean rows had no CustomerID (guest checkouts): kept as GUEST and flagged Guest in CustomerType, not removed"),
+        F.lit(" sales without a customer number stay in the table under the customer GUEST"),
     )
 
     def step(name: str, removed: Column, reason: Column) -> Column:
@@ -351,7 +351,7 @@ def cleaning_log_from_counts(counts: DataFrame) -> DataFrame:
     rows = F.array(
         step(STEP_DATES, F.col("bad_date"), F.lit("InvoiceDate missing or not a valid day-first date and time")),
         step(STEP_DUPLICATES, F.col("duplicate"), F.lit("repeated lines, equal once typed (resent lines, files loaded twice)")),
-        step(STEP_CANCELLATIONS, F.col("cancellation"), F.lit("cancellation invoices (InvoiceNo starts with C), moved to the cancellations table")),
+        step(STEP_CANCELLATIONS, F.col("cancellation"), F.lit("lines of cancelled invoices, listed in a table of their own")),
         step(STEP_PRICES, F.col("bad_price"), F.lit("unit price missing, not a number, zero or negative")),
         step(STEP_QUANTITIES, F.col("bad_quantity"), F.lit("quantity missing, not a number, zero or negative on an active invoice")),
         step(STEP_GUESTS, F.lit(0), guest_text),
@@ -367,41 +367,17 @@ def cleaning_log(lines: DataFrame) -> DataFrame:
     return cleaning_log_from_counts(step_counts(classify_groups(lines)))
 
 
-def _positions_pack(exported: DataFrame) -> bool:
-    """True when every (export_id, line_no) fits one long as ``export_id * 2^32 + line_no``.
-
-    One global aggregate over the two columns (a pruned scan) decides it.
-    """
-    b = exported.agg(
-        F.min("export_id").alias("e0"),
-        F.max("export_id").alias("e1"),
-        F.min("line_no").alias("l0"),
-        F.max("line_no").alias("l1"),
-    ).first()
-    if b.e0 is None:
-        return True
-    return b.e0 >= 0 and b.e1 < 2**31 and b.l0 >= 0 and b.l1 < 2**32
-
-
-def _earliest_lines(typed: DataFrame, key_names: list[str], packed: bool) -> DataFrame:
+def _earliest_lines(typed: DataFrame, key_names: list[str]) -> DataFrame:
     """The earliest physical line (export_id, line_no) of every duplicate group.
 
-    When positions pack into one order-preserving long, the minimum is a
-    plain hash aggregate; otherwise the minimum of the (export_id, line_no)
-    struct is taken, which Spark runs as a sort aggregate.
+    Both numbers are packed into one decimal that keeps their order, so that
+    the minimum is a plain hash aggregate; neither is ever negative.
     """
-    if packed:
-        position = F.col("export_id") * F.lit(2**32) + F.col("line_no")
-        first = typed.groupBy(*key_names).agg(F.min(position).alias("_p"))
-        return first.select(
-            F.shiftright(F.col("_p"), 32).alias("export_id"),
-            F.col("_p").bitwiseAND(F.lit(2**32 - 1)).alias("line_no"),
-            F.lit(True).alias("_is_keeper"),
-        )
-    first = typed.groupBy(*key_names).agg(F.min(F.struct("export_id", "line_no")).alias("_keeper"))
+    position = F.expr("CAST(export_id AS DECIMAL(38,0)) * 10000000000000000000BD + line_no").cast("decimal(38,0)")
+    first = typed.groupBy(*key_names).agg(F.min(position).alias("_p"))
     return first.select(
-        F.col("_keeper.export_id").alias("export_id"),
-        F.col("_keeper.line_no").alias("line_no"),
+        F.expr("_p div 10000000000000000000BD").alias("export_id"),
+        F.expr("_p % 10000000000000000000BD").cast("bigint").alias("line_no"),
         F.lit(True).alias("_is_keeper"),
     )
 
@@ -442,7 +418,7 @@ def line_fates(exported: DataFrame) -> DataFrame:
         line_fate(F.col("_k0"), F.col("_k6"), F.col("_k7")),
     )
     key_names = [f"_k{i}" for i in range(len(keys))]
-    keepers = _earliest_lines(typed.filter("_ok"), key_names, _positions_pack(exported))
+    keepers = _earliest_lines(typed.filter("_ok"), key_names)
     joined = typed.join(keepers, ["export_id", "line_no"], "left")
     copies = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_loads").cast("int"))))
     fate = (
@@ -544,13 +520,13 @@ cleaning_log AS (
     UNION ALL SELECT 2, '2-duplicates', duplicate,
            'repeated lines, equal once typed (resent lines, files loaded twice)' FROM step_counts
     UNION ALL SELECT 3, '3-cancellations', cancellation,
-           'cancellation invoices (InvoiceNo starts with C), moved to the cancellations table' FROM step_counts
+           'lines of cancelled invoices, listed in a table of their own' FROM step_counts
     UNION ALL SELECT 4, '4-bad-prices', bad_price,
            'unit price missing, not a number, zero or negative' FROM step_counts
     UNION ALL SELECT 5, '5-bad-quantity', bad_quantity,
            'quantity missing, not a number, zero or negative on an active invoice' FROM step_counts
     UNION ALL SELECT 6, '6-guest-customers', 0,
-           format('{:,}', guest_rows) || ' clean rows had no CustomerID (guest checkouts): kept as GUEST and flagged Guest in CustomerType, not removed'
+           format('{:,}', guest_rows) || ' sales without a customer number stay in the table under the customer GUEST'
            FROM step_counts
   ) WHERE step <> '1-date-parse' OR rows_removed > 0
 )

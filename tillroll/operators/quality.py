@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import null_if_na_token, parse_day_first
+from tillroll.functions.columns import elapsed_micros, null_if_na_token, parse_day_first
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -62,7 +62,7 @@ def late_line_profile(exported: DataFrame, manifest: DataFrame) -> DataFrame:
         parse_day_first(null_if_na_token("InvoiceDate")).alias("_ts"),
     ).filter(F.col("_ts").isNotNull())
     windows = manifest.select("export_id", "covers_from", "covers_to")
-    lag = F.timestamp_diff("MICROSECOND", F.col("_ts"), F.col("exported_at"))
+    lag = elapsed_micros("_ts", "exported_at")
     outside = F.col("covers_from").isNotNull() & (
         (F.col("_ts") < F.col("covers_from")) | (F.col("_ts") >= F.col("covers_to"))
     )

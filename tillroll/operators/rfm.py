@@ -18,6 +18,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import elapsed_days
 from tillroll.functions.ranking import global_rank
 from tillroll.operators.cleaning import CLEANING_CTES_SQL
 
@@ -34,7 +35,21 @@ SEGMENT_COLUMNS = [
 ]
 
 
+def customer_totals(clean: DataFrame) -> DataFrame:
+    """Last purchase, distinct invoices and spend per customer, all guests being one."""
+    return clean.groupBy("CustomerType", "CustomerID").agg(
+        F.max("InvoiceDate").alias("_last"),
+        F.countDistinct("InvoiceNo").alias("Frequency"),
+        F.sum("Revenue").alias("Monetary"),
+    )
+
+
 def rfm_metrics(clean: DataFrame, snapshot: datetime.datetime | None = None) -> DataFrame:
+    """The metrics of ``rfm_from_totals`` straight from the clean lines."""
+    return rfm_from_totals(customer_totals(clean), snapshot)
+
+
+def rfm_from_totals(totals: DataFrame, snapshot: datetime.datetime | None = None) -> DataFrame:
     """Per registered customer: days since last purchase, distinct invoices, total spend.
 
     The snapshot is, unless given, the latest clean InvoiceDate (guests
@@ -42,21 +57,12 @@ def rfm_metrics(clean: DataFrame, snapshot: datetime.datetime | None = None) ->
     days, so with the default snapshot it is at least 1.
     """
     if snapshot is None:
-        moment = clean.agg((F.max("InvoiceDate") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
+        moment = totals.agg((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
     else:
-        moment = clean.sparkSession.range(1).select(F.lit(snapshot).cast("timestamp_ntz").alias("_snapshot"))
-    per_customer = (
-        clean.filter(F.col("CustomerType") == "Registered")
-        .groupBy("CustomerID")
-        .agg(
-            F.max("InvoiceDate").alias("_last"),
-            F.countDistinct("InvoiceNo").alias("Frequency"),
-            F.sum("Revenue").alias("Monetary"),
-        )
-    )
-    return per_customer.crossJoin(F.broadcast(moment)).select(
+        moment = totals.sparkSession.range(1).select(F.lit(snapshot).cast("timestamp_ntz").alias("_snapshot"))
+    return totals.filter(F.col("CustomerType") == "Registered").crossJoin(F.broadcast(moment)).select(
         "CustomerID",
-        F.timestamp_diff("DAY", F.col("_last"), F.col("_snapshot")).alias("Recency"),
+        elapsed_days("_last", "_snapshot").alias("Recency"),
         "Frequency",
         "Monetary",
     )

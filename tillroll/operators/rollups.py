@@ -74,10 +74,10 @@ def country_groups(by_country: DataFrame, n: int = 10, other: str = "Other") ->
     return _label_top(by_country, n, other).select("Country", "Country_Group")
 
 
-def revenue_by_country(clean: DataFrame, n: int = 10, other: str = "Other") -> DataFrame:
-    """Per country: revenue, orders, customers, and the chart group label."""
+def revenue_by_country(totals: DataFrame, n: int = 10, other: str = "Other") -> DataFrame:
+    """Add the chart group label to ``country_totals``, which is read twice."""
     return (
-        _label_top(country_totals(clean), n, other)
+        _label_top(totals, n, other)
         .select("Country", "Total_Revenue", "Orders", "Customers", "Country_Group")
         .orderBy(F.desc("Total_Revenue"), F.asc("Country"))
     )
@@ -106,13 +106,13 @@ def top_products(clean: DataFrame, n: int = 20) -> DataFrame:
     return product_totals(clean).orderBy(*product_order()).limit(n)
 
 
-def product_revenue_pareto(clean: DataFrame) -> DataFrame:
-    """Every product with its revenue rank and cumulative share of all revenue (percent).
+def product_revenue_pareto(totals: DataFrame) -> DataFrame:
+    """Every product of ``product_totals`` with its revenue rank and cumulative share of all revenue (percent).
 
     The rank and running sum come from a distributed global rank, not from
     a window over one partition.
     """
-    totals = product_totals(clean).select("StockCode", "Description", "Total_Revenue")
+    totals = totals.select("StockCode", "Description", "Total_Revenue")
     ranked = global_rank(
         totals,
         [F.col("Total_Revenue").desc(), F.col("StockCode").asc(), F.col("Description").asc()],
@@ -152,10 +152,11 @@ def monthly_revenue_growth(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _with_share(grouped: DataFrame, clean: DataFrame) -> DataFrame:
-    total = clean.agg(F.sum("Revenue").alias("_total"))
-    share = F.lit(100.0) * F.col("revenue").cast("double") / F.nullif(F.col("_total"), F.lit(0)).cast("double")
-    return grouped.crossJoin(F.broadcast(total)).withColumn("revenue_share", share).drop("_total")
+def _with_share(grouped: DataFrame) -> DataFrame:
+    """Add each group's share of all revenue; there are only a few groups."""
+    total = F.sum("revenue").over(Window.partitionBy(F.lit(1)))
+    share = F.lit(100.0) * F.col("revenue").cast("double") / F.nullif(total, F.lit(0)).cast("double")
+    return grouped.withColumn("revenue_share", share)
 
 
 def line_kind_revenue(clean: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ def line_kind_revenue(clean: DataFrame, catalog: DataFrame) -> DataFrame:
             F.countDistinct("InvoiceNo").alias("invoices"),
         )
     )
-    return _with_share(grouped, clean).orderBy(F.desc("revenue"), "line_kind")
+    return _with_share(grouped).orderBy(F.desc("revenue"), "line_kind")
 
 
 def line_kind_revenue_by_country(clean: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -209,7 +210,7 @@ def guest_revenue_share(clean: DataFrame) -> DataFrame:
         F.sum("Revenue").alias("revenue"),
         F.countDistinct("InvoiceNo").alias("invoices"),
     )
-    return _with_share(grouped, clean).orderBy("CustomerType")
+    return _with_share(grouped).orderBy("CustomerType")
 
 
 def revenue_by_country_month(clean: DataFrame) -> DataFrame:
@@ -253,13 +254,9 @@ def cancelled_products(cancellations: DataFrame) -> DataFrame:
     )
 
 
-def product_description_variants(clean: DataFrame) -> DataFrame:
-    """Codes sold under two or more descriptions, one row per (code, description).
-
-    The window counts descriptions per code over the already aggregated
-    (code, description) rows, so its partitions are small.
-    """
-    per_text = (
+def product_texts(clean: DataFrame) -> DataFrame:
+    """Per (code, description): lines, revenue and the first and last invoice time."""
+    return (
         clean.filter(F.col("StockCode").isNotNull() & F.col("Description").isNotNull())
         .groupBy("StockCode", "Description")
         .agg(
@@ -269,13 +266,20 @@ def product_description_variants(clean: DataFrame) -> DataFrame:
             F.max("InvoiceDate").alias("last_seen"),
         )
     )
-    texts = F.count(F.lit(1)).over(Window.partitionBy("StockCode"))
-    return (
-        per_text.withColumn("_texts", texts)
-        .filter(F.col("_texts") > 1)
-        .drop("_texts")
-        .orderBy("StockCode", "Description")
+
+
+def product_description_variants(texts: DataFrame) -> DataFrame:
+    """Codes sold under two or more descriptions, one row per (code, description).
+
+    ``texts`` is ``product_texts``, which is read twice. Adjustment codes carry
+    free text and so have very many descriptions; a code's smallest and largest
+    one show whether they differ without gathering them.
+    """
+    several = (
+        texts.groupBy("StockCode").agg(F.min("Description").alias("_low"), F.max("Description").alias("_high"))
+        .filter("_low <> _high").select("StockCode")
     )
+    return texts.join(several, "StockCode", "left_semi").orderBy("StockCode", "Description")
 
 
 def customer_country_spread(clean: DataFrame) -> DataFrame:
@@ -298,46 +302,49 @@ def customer_country_spread(clean: DataFrame) -> DataFrame:
     )
 
 
-def _invoice_rate(clean: DataFrame, cancellations: DataFrame, keys: list[str]) -> DataFrame:
-    kept = clean.groupBy(*keys).agg(F.countDistinct("InvoiceNo").alias("clean_invoices"))
-    cancelled = cancellations.groupBy(*keys).agg(F.countDistinct("InvoiceNo").alias("cancelled_invoices"))
-    both = kept.join(cancelled, keys, "full_outer").select(
-        *keys,
-        F.coalesce(F.col("clean_invoices"), F.lit(0)).alias("clean_invoices"),
-        F.coalesce(F.col("cancelled_invoices"), F.lit(0)).alias("cancelled_invoices"),
-    )
-    return both.withColumn(
-        "cancel_rate",
-        pct_half_even(F.col("cancelled_invoices"), F.col("clean_invoices") + F.col("cancelled_invoices")),
+def invoice_rate(groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Clean and cancelled invoices and the cancellation rate per ``keys``, in one pass over the line groups."""
+    fate = F.col("fate")
+    return (
+        groups.filter(fate.isin("clean", "cancellation"))
+        .groupBy(*keys)
+        .agg(
+            F.countDistinct(F.when(fate == "clean", F.col("InvoiceNo"))).alias("clean_invoices"),
+            F.countDistinct(F.when(fate == "cancellation", F.col("InvoiceNo"))).alias("cancelled_invoices"),
+        )
+        .withColumn(
+            "cancel_rate",
+            pct_half_even(F.col("cancelled_invoices"), F.col("clean_invoices") + F.col("cancelled_invoices")),
+        )
     )
 
 
-def cancellation_rate_by_country(clean: DataFrame, cancellations: DataFrame) -> DataFrame:
+def cancellation_rate_by_country(groups: DataFrame) -> DataFrame:
     """Per non-null country: clean and cancelled invoices and the cancellation rate."""
-    rate = _invoice_rate(
-        clean.filter(F.col("Country").isNotNull()),
-        cancellations.filter(F.col("Country").isNotNull()),
-        ["Country"],
-    )
-    return rate.orderBy("Country")
+    return invoice_rate(groups.filter(F.col("Country").isNotNull()), ["Country"]).orderBy("Country")
 
 
-def cancellation_rate_by_month(clean: DataFrame, cancellations: DataFrame) -> DataFrame:
+def cancellation_rate_by_month(groups: DataFrame) -> DataFrame:
     """Per calendar month of the invoice time: clean and cancelled invoices and the rate."""
-    return _invoice_rate(clean, cancellations, ["Year", "Month"]).orderBy("Year", "Month")
+    dated = groups.withColumn("Year", F.year("InvoiceDate")).withColumn("Month", F.month("InvoiceDate"))
+    return invoice_rate(dated, ["Year", "Month"]).orderBy("Year", "Month")
 
 
-def cohort_retention(clean: DataFrame) -> DataFrame:
-    """Monthly retention of registered customers by the month of their first clean purchase.
-
-    Lines collapse to distinct (customer, month) pairs first, so a customer
-    with a tenth of all lines still contributes at most one row per month.
-    """
-    active = (
+def active_months(clean: DataFrame) -> DataFrame:
+    """Distinct (customer, month) pairs of registered customers' clean purchases."""
+    return (
         clean.filter(F.col("CustomerType") == "Registered")
         .select("CustomerID", (F.col("Year") * 12 + F.col("Month") - 1).alias("_m"))
         .distinct()
     )
+
+
+def cohort_retention(active: DataFrame) -> DataFrame:
+    """Monthly retention of registered customers by the month of their first clean purchase.
+
+    ``active`` is ``active_months``, which is read twice: a customer with a
+    tenth of all lines has at most one row per month there.
+    """
     first = active.groupBy("CustomerID").agg(F.min("_m").alias("_c"))
     sizes = first.groupBy("_c").agg(F.count(F.lit(1)).alias("cohort_size"))
     counts = (

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, kpis, quality, reports, rfm, rollups
+from tillroll.plans.storage import read_written
 from tillroll.sources import catalog
 
 ANALYSIS_OUTPUTS = [
@@ -41,7 +42,7 @@ ANALYSIS_OUTPUTS = [
 
 def _write(df: DataFrame, folder: str) -> DataFrame:
     df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return read_written(df, folder)
 
 
 def clean_and_analyse(spark: SparkSession, lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
@@ -55,7 +56,7 @@ def clean_and_analyse(spark: SparkSession, lines: DataFrame, out_dir: str, paral
     out = out_dir.rstrip("/")
     groups = cleaning.classify_groups(lines)
     groups.write.mode("overwrite").partitionBy("fate").parquet(f"{out}/_line_groups")
-    groups = spark.read.parquet(f"{out}/_line_groups")
+    groups = read_written(groups, f"{out}/_line_groups")
     clean = _write(cleaning.clean_from_groups(groups), f"{out}/sales_clean")
     cancelled = _write(cleaning.cancellations_from_groups(groups), f"{out}/cancellations")
     counts = _write(cleaning.step_counts(groups), f"{out}/_step_counts")
@@ -64,17 +65,21 @@ def clean_and_analyse(spark: SparkSession, lines: DataFrame, out_dir: str, paral
         metrics = _write(rfm.rfm_metrics(clean), f"{out}/_rfm_metrics")
         return _write(rfm.customer_segments(metrics), f"{out}/customer_segments")
 
+    def countries() -> DataFrame:
+        totals = _write(rollups.country_totals(clean), f"{out}/_country_totals")
+        return _write(rollups.revenue_by_country(totals), f"{out}/revenue_by_country")
+
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         first = {
             "cleaning_log": pool.submit(_write, cleaning.cleaning_log_from_counts(counts), f"{out}/cleaning_log"),
             "monthly_revenue": pool.submit(_write, rollups.monthly_revenue(clean), f"{out}/monthly_revenue"),
-            "revenue_by_country": pool.submit(_write, rollups.revenue_by_country(clean), f"{out}/revenue_by_country"),
+            "revenue_by_country": pool.submit(countries),
             "top_products": pool.submit(_write, rollups.top_products(clean), f"{out}/top_products"),
             "customer_segments": pool.submit(customers),
         }
         done = {name: future.result() for name, future in first.items()}
         segments = done["customer_segments"]
-        best = kpis.best_performers(done["monthly_revenue"], done["revenue_by_country"], rollups.product_totals(clean))
+        best = kpis.best_performers(done["monthly_revenue"], done["revenue_by_country"], done["top_products"])
         summary = kpis.summary_kpis(
             counts,
             clean,
@@ -101,7 +106,7 @@ def write_line_fates(exported: DataFrame, folder: str) -> DataFrame:
     """
     fates = cleaning.line_fates(exported)
     fates.write.mode("overwrite").partitionBy("fate").parquet(folder)
-    return exported.sparkSession.read.parquet(folder).select(*fates.columns)
+    return read_written(fates, folder).select(*fates.columns)
 
 
 def quarantine(line_fates_folder: str, spark: SparkSession) -> DataFrame:
@@ -154,7 +159,7 @@ def sql_reports(spark: SparkSession, database: str) -> DataFrame:
     for name, (table, _) in reports.REPORTS.items():
         df = reports.run_report(spark, name, f"{database}.{table}")
         results.append(
-            df.select(F.to_json(F.struct(*df.columns)).alias("row"))
+            df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
             .withColumn("position", F.monotonically_increasing_id())
             .select(F.lit(name).alias("report"), "position", "row")
         )

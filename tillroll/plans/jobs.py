@@ -58,14 +58,19 @@ class _Run:
     def rfm(self) -> DataFrame:
         """Customer metrics, written once: scoring reads them in several branches."""
         if self._rfm is None:
-            self._rfm = materialize(rfm.rfm_metrics(self.clean), "rfm-metrics")
+            totals = materialize(rfm.customer_totals(self.clean), "customer-totals")
+            self._rfm = materialize(rfm.rfm_from_totals(totals), "rfm-metrics")
         return self._rfm
 
     def monthly(self) -> DataFrame:
         return rollups.monthly_revenue(self.clean)
 
     def by_country(self) -> DataFrame:
-        return rollups.revenue_by_country(self.clean)
+        return rollups.revenue_by_country(self.country_totals())
+
+    def country_totals(self) -> DataFrame:
+        """One row per country, written once: labelling reads it twice."""
+        return materialize(rollups.country_totals(self.clean), "country-totals")
 
     def top_products(self) -> DataFrame:
         return rollups.top_products(self.clean)
@@ -141,11 +146,11 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).by_country()
+    return _Run(spark, root, shared=False).by_country()
 
 
 def country_groups(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.country_groups(rollups.country_totals(_Run(spark, root).clean))
+    return rollups.country_groups(_Run(spark, root, shared=False).country_totals())
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
@@ -153,15 +158,16 @@ def top_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_revenue_pareto(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.product_revenue_pareto(_Run(spark, root).clean)
+    totals = rollups.product_totals(_Run(spark, root, shared=False).clean)
+    return rollups.product_revenue_pareto(materialize(totals, "product-totals"))
 
 
 def monthly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.monthly_revenue_growth(_Run(spark, root).monthly())
+    return rollups.monthly_revenue_growth(materialize(_Run(spark, root, shared=False).monthly(), "monthly-revenue"))
 
 
 def line_kind_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.line_kind_revenue(_Run(spark, root).clean, tables.stock_codes(spark, root))
+    return rollups.line_kind_revenue(_Run(spark, root, shared=False).clean, tables.stock_codes(spark, root))
 
 
 def line_kind_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +175,7 @@ def line_kind_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guest_revenue_share(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.guest_revenue_share(_Run(spark, root).clean)
+    return rollups.guest_revenue_share(_Run(spark, root, shared=False).clean)
 
 
 def revenue_by_country_month(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +191,8 @@ def cancelled_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_description_variants(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.product_description_variants(_Run(spark, root, shared=False).clean)
+    texts = rollups.product_texts(_Run(spark, root, shared=False).clean)
+    return rollups.product_description_variants(materialize(texts, "product-texts"))
 
 
 def customer_country_spread(spark: SparkSession, root: str) -> DataFrame:
@@ -193,36 +200,34 @@ def customer_country_spread(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancellation_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
-    run = _Run(spark, root)
-    return rollups.cancellation_rate_by_country(run.clean, run.cancellations)
+    return rollups.cancellation_rate_by_country(_Run(spark, root, shared=False).groups)
 
 
 def cancellation_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
-    run = _Run(spark, root)
-    return rollups.cancellation_rate_by_month(run.clean, run.cancellations)
+    return rollups.cancellation_rate_by_month(_Run(spark, root, shared=False).groups)
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.cohort_retention(_Run(spark, root).clean)
+    return rollups.cohort_retention(materialize(rollups.active_months(_Run(spark, root, shared=False).clean), "active-months"))
 
 
 # Customers.
 
 
 def rfm_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).rfm()
+    return _Run(spark, root, shared=False).rfm()
 
 
 def recency_score(spark: SparkSession, root: str) -> DataFrame:
-    return rfm.recency_score(_Run(spark, root).rfm())
+    return rfm.recency_score(_Run(spark, root, shared=False).rfm())
 
 
 def rank_score(spark: SparkSession, root: str) -> DataFrame:
-    return rfm.rank_scores(_Run(spark, root).rfm())
+    return rfm.rank_scores(_Run(spark, root, shared=False).rfm())
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    return _Run(spark, root).segments()
+    return _Run(spark, root, shared=False).segments()
 
 
 # Headline figures.
@@ -237,8 +242,8 @@ def average_order_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
-    run = _Run(spark, root)
-    return kpis.cancellation_rate(run.clean, run.cancellations)
+    rate = rollups.invoice_rate(_Run(spark, root, shared=False).groups, [])
+    return rate.select("cancelled_invoices", "clean_invoices", "cancel_rate")
 
 
 def best_performers(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +269,7 @@ def summary_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_headline(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_headline(_Run(spark, root).clean)
+    return reports.report_headline(_Run(spark, root, shared=False).clean)
 
 
 def report_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +277,7 @@ def report_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_top_countries(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_top_countries(_Run(spark, root).by_country())
+    return reports.report_top_countries(_Run(spark, root, shared=False).by_country())
 
 
 def report_top_products(spark: SparkSession, root: str) -> DataFrame:
@@ -280,7 +285,7 @@ def report_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_segment_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_segment_breakdown(_Run(spark, root).segments())
+    return reports.report_segment_breakdown(_Run(spark, root, shared=False).segments())
 
 
 def report_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +323,7 @@ def approx_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_recency_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_recency_quartiles(_Run(spark, root).rfm())
+    return approx.approx_recency_quartiles(_Run(spark, root, shared=False).rfm())
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:

@@ -52,4 +52,9 @@ def materialize(df: DataFrame, purpose: str, partition_by: list[str] | None = No
     """
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.partitionBy(*(partition_by or [])).parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return read_written(df, folder)
+
+
+def read_written(df: DataFrame, folder: str) -> DataFrame:
+    """Read a folder that ``df`` was written to; an empty table may have left no file there."""
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -22,32 +22,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
-
-    A large table already scans in many more splits than there are cores,
-    and then nothing changes. A small file with one or two row groups would
-    otherwise run all of its parsing in one or two tasks. Lines are hashed
-    on their export position, which also puts both copies of a file loaded
-    twice into the same task, where the duplicate check's map-side
-    aggregation merges them before any further shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as planned.
-        return df
-    if splits >= cores:
-        return df
-    if {"export_id", "line_no"} <= set(df.columns):
-        return df.repartition(cores, "export_id", "line_no")
-    return df.repartition(cores)
-
-
 def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Invoice lines exactly as exported, every business column as text."""
-    return spread(read_table(spark, root, INVOICE_LINES))
+    return read_table(spark, root, INVOICE_LINES)
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,7 @@ evaluated per arrival.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -56,7 +57,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tillroll.functions.columns import BUSINESS_COLUMNS, apply_na_tokens, is_blank
+from tillroll.functions.columns import BUSINESS_COLUMNS, apply_na_tokens, elapsed_days, is_blank
 from tillroll.operators import cleaning, kpis, rfm
 
 EXPORT_SCHEMA = StructType(
@@ -117,6 +118,8 @@ class ExportStream:
         arrivals = (
             self.spark.readStream.schema(EXPORT_SCHEMA)
             .option("maxFilesPerTrigger", self.files_per_trigger)
+            # By default files a week older than the newest one seen would be left out for good.
+            .option("maxFileAge", "36500d")
             .parquet(self.source_dir)
         )
         return (
@@ -140,22 +143,33 @@ class ExportStream:
         return f"{self.state}/{name}"
 
     def _read(self, name: str, before_batch: int | None = None) -> DataFrame | None:
+        """A state table, with the schema it was first written with; None before that."""
         try:
-            df = self.spark.read.parquet(self._path(name))
-        except AnalysisException:
+            schema = self.spark.read.text(self._path(f"_schemas/{name}")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
+        schema = StructType.fromJson(json.loads(schema[0]))
+        df = self.spark.read.schema(schema).parquet(self._path(name))
+        if not df.inputFiles():
+            # Batches without rows leave no partition folders, which Spark needs to find the batch ids.
+            df = self.spark.createDataFrame([], schema)
         if before_batch is not None:
             df = df.filter(F.col("batch_id") < before_batch)
         return df
 
     def _write(self, df: DataFrame, name: str, batch_id: int, extra_partitions: list[str] | None = None) -> None:
+        df = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         (
-            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*(extra_partitions or []), "batch_id")
             .parquet(self._path(name))
         )
+        if self._read(name) is None:
+            schema = self.spark.createDataFrame([(df.schema.json(),)], "value string")
+            schema.coalesce(1).write.mode("overwrite").text(self._path(f"_schemas/{name}"))
 
     def _replace(self, df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").parquet(self._path(f"current/{name}"))
@@ -366,7 +380,7 @@ class ExportStream:
         )
         return per_customer.crossJoin(F.broadcast(snapshot)).select(
             "CustomerID",
-            F.timestamp_diff("DAY", F.col("_last"), F.col("_snapshot")).alias("Recency"),
+            elapsed_days("_last", "_snapshot").alias("Recency"),
             "Frequency",
             "Monetary",
         )
