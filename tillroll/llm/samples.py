@@ -12,10 +12,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id: str, text: str, labe
     ``labels`` has the id and the label column. Rows with a null id, text or label are left
     out. The sample is what a model is fitted on; it doesn't grow with the corpus.
     """
+    named = labels.select(F.col(id).alias("_id"), F.col(label).alias("_label")).dropna()
+    sizes = named.groupBy("_label").agg(F.count("*").alias("_size"))
+    # About twice as many as wanted pass by their hash, so that no task ranks all rows of a label.
+    likely = F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(1 << 30)) * F.col("_size") < F.lit(2.0 * per_label * (1 << 30))
     place = Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id")
     chosen = (
-        labels.select(F.col(id).alias("_id"), F.col(label).alias("_label")).dropna()
-        .withColumn("_n", F.row_number().over(place)).where(F.col("_n") <= per_label)
+        named.join(sizes, "_label").where(likely)
+        .select("_id", "_label", F.row_number().over(place).alias("_n")).where(F.col("_n") <= per_label)
     )
     # At most per_label rows for each label.
     found = (
