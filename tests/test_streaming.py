@@ -12,6 +12,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from tillroll.streaming.ingest import EXPORT_SCHEMA, ExportStream
 
 FIRST = [
@@ -66,3 +68,23 @@ def test_rerun_without_new_files_changes_nothing(spark):
     before = sorted(tuple(r) for r in first.fact().collect())
     again = ExportStream(spark, landing, state, running=("cleaning_log",)).run()
     assert sorted(tuple(r) for r in again.fact().collect()) == before
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 3])
+def test_late_lines_warn_per_file(spark, files_per_trigger):
+    landing = tempfile.mkdtemp(prefix="tillroll-landing-")
+    state = tempfile.mkdtemp(prefix="tillroll-state-")
+    third = [
+        ("C1001", "A1", "MUG", "-2", "31/05/2023 10:00", "1.50", "17", "Spain"),
+        ("1005", "A1", "MUG", "2", "14/07/2023 10:00", "1.50", "17", "Spain"),
+    ]
+    _land(spark, landing, "a.parquet", 1, dt.datetime(2023, 6, 10, 8, 0), FIRST, 1_700_000_000)
+    _land(spark, landing, "b.parquet", 2, dt.datetime(2023, 6, 12, 8, 0), SECOND, 1_700_000_100)
+    _land(spark, landing, "c.parquet", 3, dt.datetime(2023, 7, 15, 8, 0), third, 1_700_000_200)
+    stream = ExportStream(spark, landing, state, files_per_trigger=files_per_trigger, running=("late_line_alerts",)).run()
+    assert [tuple(r) for r in stream.current("late_line_alerts").collect()] == [
+        # The limit is 7 June: only the line of 1 June is late, and June isn't over.
+        (2, dt.datetime(2023, 6, 12, 8, 0), 2023, 6, 1, Decimal("3.00"), 0, False),
+        # The limit is 9 June: the cancellation reopens May.
+        (3, dt.datetime(2023, 7, 15, 8, 0), 2023, 5, 0, Decimal("0.00"), 1, True),
+    ]

@@ -32,7 +32,9 @@ State kept between batches (all Parquet under ``state_dir``):
 * ``customer_delta`` / ``customer_invoices`` / ``invoices`` / ``clean_high``
                     -- per-batch customer deltas, the (customer, invoice)
                        pairs and invoices seen so far, and the latest clean
-                       time of each batch.
+                       time of each batch;
+* ``export_times`` / ``late_lines`` -- when the files so far were exported, and the
+                       late lines of each batch's files by invoice month.
 
 Every running table is kept from per-batch deltas, so a batch never rescans
 the merged fact table: the cleaning log, monthly and daily revenue add up;
@@ -77,6 +79,7 @@ RUNNING_TABLES = (
     "conversion_funnel",
     "customer_segments",
     "daily_revenue",
+    "late_line_alerts",
 )
 
 LATENESS_HOURS = 72
@@ -218,6 +221,8 @@ class ExportStream:
         ]
         if "daily_revenue" in self.running:
             tasks.append(lambda: self._write_daily(typed, new, batch_id))
+        if "late_line_alerts" in self.running:
+            tasks.append(lambda: self._write_late_lines(typed, new, batch_id))
         if "monthly_revenue" in self.running:
             tasks.append(lambda: self._write_monthly(clean_rows, batch_id))
         if {"rfm_metrics", "conversion_funnel", "customer_segments"} & set(self.running):
@@ -295,6 +300,41 @@ class ExportStream:
         )
         self._write(high, "high_water", batch_id)
 
+    def _write_late_lines(self, typed: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """Sales and cancellations of this batch's files that are older than the file's limit.
+
+        A file's limit is the latest export time before its own minus the lateness; the first
+        file has none. Invoice times don't move it, so a misdated line can't make others late.
+        """
+        files = typed.select("exported_at", "export_id").distinct()
+        times = files.select(F.col("exported_at").alias("_time")).distinct()
+        earlier = self._read("export_times", before_batch=batch_id)
+        known = times if earlier is None else times.unionByName(earlier.select("_time"))
+        # At most files_per_trigger files are in a batch.
+        limits = (
+            known.join(F.broadcast(files), F.col("_time") < F.col("exported_at"))
+            .groupBy("exported_at", "export_id")
+            .agg((F.max("_time") - F.make_interval(hours=F.lit(self.lateness_hours))).alias("_limit"))
+        )
+        cancelled = F.col("fate") == "cancellation"
+        kept = new.filter(cancelled | (F.col("fate") == "clean"))
+        lines = cleaning.typed_from_groups(kept, F.col("_arrival.*"), cancelled.alias("_cancelled"))
+        month = F.trunc("InvoiceDate", "month")
+        late = (
+            cleaning.line_revenue(lines)
+            .join(F.broadcast(limits), ["exported_at", "export_id"])
+            .filter(F.col("InvoiceDate") < F.col("_limit"))
+            .groupBy("export_id", "exported_at", F.year("InvoiceDate").alias("Year"), F.month("InvoiceDate").alias("Month"))
+            .agg(
+                F.count_if(~F.col("_cancelled")).alias("late_lines"),
+                F.sum(F.when(~F.col("_cancelled"), F.col("Revenue")).otherwise(F.lit(0))).alias("late_revenue"),
+                F.count_if("_cancelled").alias("late_cancellations"),
+                F.bool_and(F.add_months(month, 1).cast("timestamp_ntz") <= F.col("_limit")).alias("reopened"),
+            )
+        )
+        self._write(late, "late_lines", batch_id)
+        self._write(times, "export_times", batch_id)
+
     def _write_monthly(self, clean_rows: DataFrame, batch_id: int) -> None:
         """Monthly revenue, units and newly seen invoices of this batch.
 
@@ -434,6 +474,8 @@ class ExportStream:
                 self._replace(rfm.customer_segments(metrics), "customer_segments")
         if "daily_revenue" in self.running:
             self._replace(self.daily_revenue(), "daily_revenue")
+        if "late_line_alerts" in self.running:
+            self._replace(self.late_line_alerts(), "late_line_alerts")
 
     # Reading results.
 
@@ -468,6 +510,23 @@ class ExportStream:
             .orderBy("day")
         )
 
+    def late_line_alerts(self) -> DataFrame:
+        """Per file and invoice month: late lines, and whether they reopen a month that was over.
+
+        A file that arrives again with further lines adds to its own rows.
+        """
+        return (
+            self._read("late_lines")
+            .groupBy("export_id", "exported_at", "Year", "Month")
+            .agg(
+                F.sum("late_lines").alias("late_lines"),
+                F.sum("late_revenue").cast("decimal(28,2)").alias("late_revenue"),
+                F.sum("late_cancellations").alias("late_cancellations"),
+                F.bool_and("reopened").alias("reopened"),
+            )
+            .orderBy("exported_at", "export_id", "Year", "Month")
+        )
+
     def current(self, name: str) -> DataFrame:
         """A running table as last replaced after a batch."""
         return self.spark.read.parquet(self._path(f"current/{name}"))
