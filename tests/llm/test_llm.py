@@ -203,6 +203,23 @@ def test_license_notices(spark, odd_docs):
     assert licenses.scan(odd_docs).collect() == []
 
 
+def test_standard_license_headers_and_texts():
+    """Also in comments, with typographic quotes, and told apart from the licenses they resemble."""
+    gnu = ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public\n"
+           "License as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version.")
+    texts = [(name, notice) for name, notices in licenses.standard_notices().items() for notice in notices] + [
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the “License”);\nyou may not use this file except in compliance with the License."),
+        ("GPL-2.0", gnu.format("", "2")), ("GPL-3.0", gnu.format("", "3")), ("LGPL-2.1", gnu.format("Lesser ", "2.1")), ("AGPL-3.0", gnu.format("Affero ", "3")),
+    ]
+    known = licenses.templates(licenses.standard_notices())
+    for name, notice in texts:
+        words = notice.split()
+        lines = [" ".join(words[i : i + 9]) for i in range(0, len(words), 9)]
+        for mark in ("", " * ", "// ", "# "):
+            bare = licenses.bare_words(*text.utf8(pa.array(["\n".join(mark + x for x in lines)])))[1]
+            assert {m[0] for m in licenses.matches(text.shingles(bare.hashes), known)} == {name}, notice[:200]
+
+
 def test_nearest_equals_brute_force(spark, monkeypatch):
     vectors = np.random.default_rng(8).normal(size=(400, 16)).astype(np.float32)
     vectors[10:20] = vectors[0]  # ties
