@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -168,6 +169,17 @@ def test_quality_rules_drop_lines_then_documents():
     assert kept == [prose] and lost == len(prose.split()) + 7 + 3 and repeated == 1
 
 
+def test_wrapped_paragraphs_and_other_scripts_stay():
+    parts = licenses.standard_notices()["GPL-3.0"][-1].split("\n\n")
+    for width in (60, 72, 80, 100, 120):
+        wrapped = "\n\n".join(textwrap.fill(" ".join(x.split()), width) for x in parts)
+        assert quality_rules.clean_lines(wrapped)[1] <= 0.01 * len(wrapped.split())
+    for mark in "।۔؟።។။":
+        assert quality_rules.good_line("शब्द " * 20 + "अंत" + mark) and quality_rules.good_line("शब्द " * 9 + mark + " शब्द" * 9)
+    assert not quality_rules.good_line("शब्द " * 20 + "अंत")
+    assert quality_rules.good_line("ภาษาไทย " * 20)
+
+
 @pytest.mark.parametrize("module, label, line", [(quality_model, "quality", 0.5), (toxicity, "toxic", 0.7)])
 def test_models_on_held_out_labels(spark, data_dir, module, label, line):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{n}.parquet") for n in ("documents", "labels"))

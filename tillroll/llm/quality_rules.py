@@ -7,6 +7,9 @@ A line goes when it repeats an earlier line of its document or fails one of thes
 * navigation: separators such as ``|`` or ``»`` split it into short labels;
 * boilerplate: it is short and holds a stock phrase of web pages.
 
+Where a text is wrapped to a width, lines that end in mid-sentence are joined with the next ones first,
+and what the rules pass as one line stays whole.
+
 A document is rejected outright when it is very short or mostly repeats itself, and otherwise
 when the lines left hold less than half of its words.
 """
@@ -30,8 +33,17 @@ SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
 SPACES = " \t\n\v\f\r"
-SENTENCE_END = tuple(".!?:;…。！？\"'”’»)]")
-SENTENCE_BREAK = re.compile(r"[.!?:;…。！？]\s")
+NARROWEST_WRAP, WIDEST_WRAP = 40, 200  # characters; shorter and longer lines aren't taken as wrapped
+#: Marks that end sentences in other scripts, such as the danda and the Urdu full stop.
+OTHER_MARKS = (
+    "…。！？．｡；：\u037e\u0589\u061b\u061d-\u061f\u06d4\u0700-\u0702\u07f9\u0964\u0965\u0df4\u0f0d-\u0f11\u104a\u104b"
+    "\u1362\u1367\u1368\u166e\u1735\u1736\u17d4\u17d5\u1803\u1809\u1944\u1945\u1aa8-\u1aab\u1b5a\u1b5b\u1b5e\u1b5f\u1c3b\u1c3c"
+    "\u1c7e\u1c7f\u203c\u203d\u2047-\u2049\ua4ff\ua60e\ua60f\ua6f3\ua6f7\ua876\ua877\ua8ce\ua8cf\ua92f\ua9c8\ua9c9\uaa5d-\uaa5f"
+    "\uaaf0\uaaf1\uabeb"
+)
+SENTENCE_END = re.compile(rf"[.!?:;\"'”’»)\]」』）】》{OTHER_MARKS}]\Z")
+#: Thai and Lao have no such marks: a space ends the sentence.
+SENTENCE_BREAK = re.compile(rf"[.!?:;\u0e00-\u0eff]\s|[{OTHER_MARKS}]")
 SEPARATORS = re.compile(r"[|»›•·]|(?<=\s)[>/](?=\s)")
 SYMBOL_RUN = re.compile(r"[!?#*$%&=~^_+<>|-]{2,}(?=[\s.,]|$)")
 STOCK_PHRASES = re.compile(
@@ -44,7 +56,7 @@ def good_line(line: str) -> bool:
     """Whether a line with words passes the punctuation, navigation and boilerplate rules."""
     line = line.strip(SPACES)
     spaces = line.count(" ")
-    if spaces >= HEADING_WORDS and not line.endswith(SENTENCE_END) and not SENTENCE_BREAK.search(line):
+    if spaces >= HEADING_WORDS and not SENTENCE_END.search(line, len(line) - 1) and not SENTENCE_BREAK.search(line):
         return False
     if 4 * len(SYMBOL_RUN.findall(line)) > spaces + 1:
         return False
@@ -54,21 +66,49 @@ def good_line(line: str) -> bool:
     return spaces >= 30 or not STOCK_PHRASES.search(line)
 
 
+def paragraphs(lines: list[str]) -> list[list[int]]:
+    """Places of the lines that belong together, for lines that no blank line parts.
+
+    A line goes on in the next one if no sentence ends with it and that one's first word would not
+    have fitted on it. The longest line tells the width.
+    """
+    sizes = [len(x.rstrip(SPACES)) for x in lines]
+    width = max((n for n in sizes if n <= WIDEST_WRAP), default=0)
+    out: list[list[int]] = []
+    wrapped = False
+    for k, line in enumerate(lines):
+        if wrapped and sizes[k] <= width and sizes[k - 1] + 1 + len(line.split(None, 1)[0]) > width:
+            out[-1].append(k)
+        else:
+            out.append([k])
+        wrapped = NARROWEST_WRAP <= width and sizes[k] <= width and not SENTENCE_END.search(line.rstrip(SPACES))
+    return out
+
+
 def clean_lines(text: str) -> tuple[list[str], int, int]:
     """Lines to keep, the number of words that go with the others, and the repeated lines."""
-    kept, lost, repeated, seen = [], 0, 0, set()
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    good, repeated, seen, block = [True] * len(lines), 0, set(), []
+
+    def judge_block() -> None:
+        for part in paragraphs([lines[k] for k in block]) if len(block) > 1 else [[0]] * len(block):
+            if not good_line(" ".join(lines[block[k]].strip(SPACES) for k in part)):
+                for k in part:  # a bad line doesn't take a good one with it
+                    good[block[k]] = len(part) > 1 and good_line(lines[block[k]])
+        block.clear()
+
+    for k, line in enumerate(lines):
         if not line.strip(SPACES):
-            kept.append(line)
-            continue
-        again = line in seen
-        repeated += again
-        seen.add(line)
-        if again or not good_line(line):
-            lost += len(line.encode().split())
+            judge_block()
+        elif line in seen:
+            good[k] = False
+            repeated += 1
         else:
-            kept.append(line)
-    return kept, lost, repeated
+            seen.add(line)
+            block.append(k)
+    judge_block()
+    lost = sum(len(x.encode().split()) for x, stays in zip(lines, good) if not stays)
+    return [x for x, stays in zip(lines, good) if stays], lost, repeated
 
 
 def repeated_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
