@@ -32,8 +32,8 @@ def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group; texts without an id are kept."""
-    gone = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """One document of each group of texts that share 80% of their shingles; texts without an id are kept."""
+    gone = near_dedup.near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -270,3 +270,10 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_dir):
         long = {r[0] for r in docs.where("size(split(text, ' ')) > 60").select("doc_id").collect()}
         assert len((good & long) - ids) <= 0.1 * len(good & long)
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_pipeline_removes_copies_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(200)]
+    changed = words[:-19] + [f"new{i}" for i in range(19)]  # 177 of 215 shingles are shared: 82%
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], TEXT_KINDS)
+    assert corpus_pipeline.without_near_duplicates(spark, docs, "").count() == 1
