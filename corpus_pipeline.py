@@ -32,9 +32,13 @@ def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of texts that share 80% of their shingles; texts without an id are kept."""
-    gone = near_dedup.near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of texts that share 80% of their shingles, whatever their ids.
+
+    The rows are numbered in a written table, so that a number stays with its row.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    gone = near_dedup.near_duplicates(numbered, "_row", percent=80).where("not kept").select("_row")
+    return numbered.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

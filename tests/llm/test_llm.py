@@ -277,3 +277,10 @@ def test_pipeline_removes_copies_that_share_four_fifths(spark):
     changed = words[:-19] + [f"new{i}" for i in range(19)]  # 177 of 215 shingles are shared: 82%
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], TEXT_KINDS)
     assert corpus_pipeline.without_near_duplicates(spark, docs, "").count() == 1
+
+
+def test_pipeline_keeps_one_row_of_each_group_whatever_the_ids(spark):
+    one, two = (" ".join(_prose(seed, 80)) for seed in (1, 2))
+    rows = [(1, one), (1, one), (None, one), (None, one), (2, two), (1, two), (3, None), (3, None)]
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, TEXT_KINDS), "").collect()
+    assert sorted(r.text or "" for r in kept) == sorted(["", "", one, two])
