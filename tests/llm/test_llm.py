@@ -195,6 +195,15 @@ def test_gapped_and_stretched_insults_are_near():
     assert near[0] == pytest.approx(1) and near[1] > 0.8 and near[2] > 0.4 and near[3] == 0
 
 
+def test_hidden_insults_score_as_toxic(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{n}.parquet") for n in ("documents", "labels"))
+    model = toxicity.fit(docs, labels)
+    # Made-up sentences for the test; the insults are misspelled on purpose.
+    hidden = [form(w) for w in ("clown", "loser", "trash") for form in (str, lambda w: f"{w[:2]}x{w[2:]}", "x".join, "--".join, ".".join, " ".join)]
+    scores = model.scores(pa.array([f"The note on the table said what a {w} he was." for w in [*hidden, "closer", "threats", "friend"]]))
+    assert (scores[:-3] >= 0.7).all() and (scores[-3:] < 0.7).all()
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

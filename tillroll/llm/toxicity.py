@@ -1,13 +1,13 @@
 """Score toxicity with a subsequence string kernel and a support vector machine.
 
 Two words are alike as far as they share three letters in the same order, each shared triple
-counting less the wider it is spread. Letters or signs slipped into an insult therefore only
-weaken the match. A sentence is compared with a few landmark words by the sum over its words;
+counting less the wider it is spread. Letters slipped into an insult therefore only weaken the
+match, and signs don't count at all. A sentence is compared with a few landmark words by the sum over its words;
 the Nyström method turns those sums into features, on which a linear support vector machine is
 trained with labelled sentences. A document is as toxic as its worst sentence.
 
 Since the machine is linear in the kernel, a word adds a fixed amount to its sentence, and only
-words that hold most letters of a landmark can add anything.
+words that hold the letters of a landmark in order can add anything.
 """
 
 from __future__ import annotations
@@ -23,13 +23,11 @@ from pyspark.sql import DataFrame
 from tillroll.llm.samples import labelled_sample
 from tillroll.llm.text import map_texts, utf8, words_of
 
-DECAY = 0.7
-SHARPNESS = 4
+DECAY = 0.9
+OTHER_WORD = 0.5
 LANDMARKS = 128
 SAMPLE = 4000
 LONGEST = 40
-LEAST_SHARE = 0.3
-LEAST_LIKENESS = 0.6
 
 _CHARS = np.arange(256, dtype=np.uint8)  # letters in lower case, digits and parts of other letters
 _CHARS[65:91] += 32
@@ -66,8 +64,8 @@ def _rows(words: list[bytes]) -> np.ndarray:
 
 
 def spelled(word: bytes) -> bytes:
-    """A word's letters with what stands between them: lower case, signs as gaps, none around."""
-    return _CHARS[np.frombuffer(word, np.uint8)].tobytes().strip(b"\0")
+    """A word's letters in lower case, without the signs around and between them."""
+    return _CHARS[np.frombuffer(word, np.uint8)].tobytes().replace(b"\0", b"")
 
 
 @dataclass
@@ -103,12 +101,13 @@ def near_landmarks(column: pa.Array, landmarks: list[bytes]) -> Units:
     at = np.flatnonzero(chosen[which])
     at, which = sentence[at], place[which[at]]
 
+    whole_words = len(units)
     single = np.flatnonzero(np.diff(np.append(0, np.append((words.ends - words.starts) == 1, False).astype(np.int8))))
     for i, j in zip(single[::2], single[1::2]):
         if 4 <= j - i <= LONGEST:  # an insult spelled letter by letter
             units.append(spelled(data[words.starts[i:j]].tobytes()))
             which, at = np.append(which, len(units) - 1), np.append(at, sentence[i])
-    return Units(at, likeness(units, landmarks)[which], text[opens])
+    return Units(at, likeness(units, landmarks, whole_words)[which], text[opens])
 
 
 def _letters(words: list[bytes]) -> np.ndarray:
@@ -121,8 +120,26 @@ def _holds(held: np.ndarray, letters: np.uint64) -> np.ndarray:
     return np.bitwise_count(letters & ~held) <= np.bitwise_count(letters) // 8
 
 
-def likeness(units: list[bytes], landmarks: list[bytes]) -> np.ndarray:
-    """Normalised kernel of units with landmarks, sharpened; 0 where little of a landmark is found."""
+def _found(words: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many first letters of each landmark its word holds in order, and where the last of them stands."""
+    count, last, rows = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), np.arange(len(words))
+    landmarks = np.pad(landmarks, ((0, 0), (0, 1)))
+    for k, x in enumerate(words.T):
+        same = (landmarks[rows, count] == x) & (x > 0)
+        count += same
+        last[same] = k
+    return count, last
+
+
+def likeness(units: list[bytes], landmarks: list[bytes], whole_words: int | None = None) -> np.ndarray:
+    """How completely units hold landmarks, from 0 to 1: the shared triples as a part of the landmark's own.
+
+    A unit that lacks letters of a landmark, or has them in another order, is not like it; one may
+    lack where there are eight or more. Letters before and after the landmark make another word,
+    so they count more than those slipped into it. Who hides a word slips in one letter, once or
+    often; each further kind of letter also speaks for another word. Units after the first
+    ``whole_words`` are runs of single letters, which may begin or end with a word such as "a".
+    """
     out = np.zeros((len(units), len(landmarks)), np.float32)
     if not units:
         return out
@@ -134,13 +151,22 @@ def likeness(units: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     for part in np.array_split(order, max(1, len(order) // 4096)):
         if not len(part):
             continue
-        shared = kernel(_rows([units[i] for i in u[part]]), _rows([landmarks[j] for j in k[part]]))
-        near = shared >= LEAST_SHARE * own[k[part]]
-        part, shared = part[near], shared[near]
-        if len(part):
-            rows = _rows([units[i] for i in u[part]])
-            alike = shared / np.sqrt(kernel(rows, rows) * own[k[part]])
-            out[u[part], k[part]] = np.where(alike >= LEAST_LIKENESS, alike**SHARPNESS, 0)
+        words, marks = [units[i] for i in u[part]], [landmarks[j] for j in k[part]]
+        sizes, whole = np.array([len(w) for w in words]), np.array([len(m) for m in marks])
+        ahead, end = _found(_rows(words), _rows(marks))
+        for i in np.flatnonzero((ahead < whole) & (whole >= 8)):  # without the first letter that isn't found
+            marks[i] = marks[i][: ahead[i]] + marks[i][ahead[i] + 1 :]
+        ahead, end = _found(_rows(words), _rows(marks))
+        near = np.flatnonzero(ahead == [len(m) for m in marks])
+        if len(near):
+            words, marks = [words[i] for i in near], [marks[i] for i in near]
+            _, start = _found(_rows([w[::-1] for w in words]), _rows([m[::-1] for m in marks]))
+            outside = np.minimum(2 * (sizes[near] - 1) - end[near] - start, sizes[near] - [len(m) for m in marks])
+            if whole_words is not None:
+                outside[u[part][near] >= whole_words] = 0
+            kinds = np.array([len(Counter(w) - Counter(m)) for w, m in zip(words, marks)])
+            shared = np.minimum(kernel(_rows(words), _rows(marks)) / own[k[part][near]], 1)
+            out[u[part][near], k[part][near]] = shared * OTHER_WORD ** (outside + np.maximum(kinds - 1, 0))
     return out
 
 
