@@ -72,9 +72,9 @@ class Words:
     first: np.ndarray  # one more than texts
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, caseless: bool = False) -> Words:
-    """Find and hash every word; ``caseless`` treats A-Z as a-z."""
-    inside = ~IS_SPACE[data]
+def words_of(data: np.ndarray, offsets: np.ndarray, caseless: bool = False, between: np.ndarray = IS_SPACE) -> Words:
+    """Find and hash every word; ``caseless`` treats A-Z as a-z, ``between`` marks the bytes that part words."""
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True  # a text's end also ends its last word
     before = np.empty_like(inside)
