@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    language_id, licenses, mixing, near_dedup, nearest, packing, quality_model, quality_rules, token_counts, toxicity,
+    decontamination, language_id, licenses, merkle, mixing, near_dedup, nearest, packing, quality_model, quality_rules, token_counts,
+    toxicity, whitening,
 )
 from tillroll.llm.samples import fold
 from tillroll.plans.storage import materialize, scratch_folder
@@ -89,3 +90,56 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, at 85% shared shingles."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of benchmark items, and which items."""
+    found = decontamination.benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("passages", F.lit(0).cast("bigint"), lambda n, p: n + p["last"] - p["first"] + 1)
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("passages") > 0).alias("contaminated"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every vector, on a grid of 64ths.
+
+    The grid's whole numbers make sums and distances from the mean exact. ``deviation`` is null
+    where it exceeds a long.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    made = whitening.whiten(vectors.select("vec_id", F.when(whitening.usable(F.col("embedding")), grid).alias("grid")), vector="grid")
+    sums = F.array(*(F.lit(s).cast("bigint") for s in made.sums)).cast("array<bigint>")
+    away = F.zip_with("vector", sums, lambda x, s: (x * made.n - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(away, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    shares = F.array(*(F.lit(v / made.total_variance if made.total_variance else 0.0) for v in made.variances)).cast("array<double>")
+    return (
+        made.rows.withColumn("deviation", deviation.try_cast("bigint"))
+        .select("id", "deviation", F.posexplode("whitened").alias("k", "whitened"))
+        .select(
+            F.col("id").alias("vec_id"), (F.col("k") + 1).alias("component"), F.lit(made.n).cast("bigint").alias("n"), "deviation",
+            "whitened", F.get(shares, F.col("k")).alias("explained"), F.lit(made.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the dataset, tried out on changed texts.
+
+    Half of the documents, by the checksum of their id, are checked after their line breaks
+    were taken out; those that had any must fail.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle.content_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.when(fold(F.col("doc_id"), 2) == 0, leaf(F.replace("text", F.lit("\n"), F.lit("")))).otherwise(leaf(F.col("text")))
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), changed.alias("changed"))
+    proven = merkle.manifest(leaves, "leaf", "source", "doc_id").proofs()
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.folded(F.col("changed"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
