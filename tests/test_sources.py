@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+import re
 import tempfile
 
 import pytest
@@ -50,6 +53,27 @@ def test_csv_ingest_verbatim_keeps_tokens(spark, export_dir):
     assert rows["1"].exported_at == "2023-06-10 08:00:00"
 
 
+def _scans(df) -> list[str]:
+    """The scans in a plan, as their lines of the formatted plan."""
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        df.explain("formatted")
+    return [line for line in shown.getvalue().splitlines() if re.match(r"\(\d+\) Scan", line)]
+
+
+def test_every_file_is_read_once_whatever_the_headers(spark, tmp_path):
+    for k in range(4):
+        (tmp_path / f"{k}.csv").write_text(f"{csv.BOM if k % 2 else ''}InvoiceNo,StockCode\n{k},A{k}\n")
+    same = csv.read_csv_text(spark, str(tmp_path))
+    assert _scans(same) == ["(1) Scan csv "]
+    assert sorted(tuple(r) for r in same.collect()) == [(str(k), f"A{k}") for k in range(4)]
+    (tmp_path / "4.csv").write_text("StockCode,Note,InvoiceNo\nA4,new,4\n")
+    (tmp_path / "5.csv").write_text('"InvoiceNo",StockCode\n5,A5\n')
+    mixed = csv.read_csv_text(spark, str(tmp_path))
+    assert len(_scans(mixed)) == 2 and len(mixed.inputFiles()) == 6
+    assert sorted((r.InvoiceNo, r.StockCode, r.Note) for r in mixed.collect()) == [(str(k), f"A{k}", "new" if k == 4 else None) for k in range(6)]
+
+
 def test_csv_export_round_trip(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     clean = jobs.sales_clean(spark, root)
