@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +142,23 @@ def test_breakdowns_add_up(spark, small):
     assert abs(sum(shares) - 100.0) < 1e-9
     total = jobs.sales_clean(spark, small).agg(F.sum("Revenue")).first()[0]
     assert sum(r.revenue for r in jobs.line_kind_revenue(spark, small).collect()) == total
+
+
+def test_refund_laws(spark, small):
+    matches = jobs.refund_matches(spark, small).collect()
+    assert all(r.sale_date is None or r.sale_date <= r.InvoiceDate for r in matches)
+    months = jobs.monthly_net_revenue(spark, small).collect()
+    assert sum(r.matched_refunds + r.unmatched_refunds for r in months) == sum(r.refund for r in matches)
+    gross = {(r.Year, r.Month): r.gross_revenue for r in months if r.gross_revenue}
+    assert gross == {(r.Year, r.Month): r.Total_Revenue for r in jobs.monthly_revenue(spark, small).collect()}
+
+
+def test_migration_adds_up(spark, small):
+    into, out_of = {}, {}
+    for r in jobs.segment_migration(spark, small).collect():
+        into.setdefault((r.Year, r.Month), Counter())[r.to_segment] += r.customers
+        if r.from_segment != "New":
+            out_of.setdefault((r.Year, r.Month), Counter())[r.from_segment] += r.customers
+    months = sorted(into)
+    assert all(out_of[later] == into[month] for month, later in zip(months, months[1:]))
+    assert into[months[-1]] == Counter(r.Segment for r in jobs.customer_segments(spark, small).collect())

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import compare, duckdb_over
-from tillroll.operators import cleaning, kpis, quality, reports, rfm, rollups
+from tillroll.operators import baskets, cleaning, kpis, migration, quality, refunds, reports, rfm, rollups
 from tillroll.plans import jobs
 
 CHECKED = {
@@ -44,6 +44,11 @@ CHECKED = {
     "recency_score": rfm.RECENCY_SCORE_SQL,
     "rank_score": rfm.RANK_SCORE_SQL,
     "customer_segments": rfm.CUSTOMER_SEGMENTS_SQL,
+    "segment_migration": migration.SEGMENT_MIGRATION_SQL,
+    "refund_matches": refunds.REFUND_MATCHES_SQL,
+    "monthly_net_revenue": refunds.MONTHLY_NET_REVENUE_SQL,
+    "frequently_bought_together": baskets.FREQUENTLY_BOUGHT_TOGETHER_SQL,
+    "next_product_offers": baskets.NEXT_PRODUCT_OFFERS_SQL,
     "conversion_funnel": kpis.CONVERSION_FUNNEL_SQL,
     "average_order_value": kpis.AVERAGE_ORDER_VALUE_SQL,
     "cancellation_rate": kpis.CANCELLATION_RATE_SQL,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, cleaning, kpis, quality, reports, rfm, rollups
+from tillroll.operators import approx, baskets, cleaning, kpis, migration, quality, refunds, reports, rfm, rollups
 from tillroll.plans import batch
 from tillroll.plans.storage import materialize, scratch_folder
 from tillroll.sources import csv, tables
@@ -230,6 +230,37 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return _Run(spark, root, shared=False).segments()
 
 
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    return migration.segment_migration(_Run(spark, root).clean)
+
+
+# Refunds.
+
+
+def refund_matches(spark: SparkSession, root: str) -> DataFrame:
+    run = _Run(spark, root)
+    return refunds.refund_matches(run.clean, run.cancellations)
+
+
+def monthly_net_revenue(spark: SparkSession, root: str) -> DataFrame:
+    run = _Run(spark, root)
+    matches = materialize(refunds.refund_matches(run.clean, run.cancellations), "refund-matches")
+    return refunds.monthly_net_revenue(run.clean, matches)
+
+
+# Products bought together.
+
+
+def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.frequently_bought_together(_Run(spark, root, shared=False).clean, tables.stock_codes(spark, root))
+
+
+def next_product_offers(spark: SparkSession, root: str) -> DataFrame:
+    clean = _Run(spark, root).clean
+    links = materialize(baskets.frequently_bought_together(clean, tables.stock_codes(spark, root)), "product-links")
+    return baskets.next_product_offers(clean, links)
+
+
 # Headline figures.
 
 
