@@ -16,7 +16,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id: str, text: str, labe
     sizes = named.groupBy("_label").agg(F.count("*").alias("_size"))
     # About twice as many as wanted pass by their hash, so that no task ranks all rows of a label.
     # The sizes, one row a label, go to the rows: a shuffle by label would gather all of a label first.
-    likely = F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(1 << 30)) * F.col("_size") < F.lit(2.0 * per_label * (1 << 30))
+    likely = F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(1 << 30)) * F.col("_size").cast("double") < F.lit(2.0 * per_label * (1 << 30))
     place = Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id")
     chosen = (
         named.join(F.broadcast(sizes), "_label").where(likely)

@@ -2,12 +2,15 @@
 
 Two words are alike as far as they share three letters in the same order, each shared triple
 counting less the wider it is spread. Letters slipped into an insult therefore only weaken the
-match, and signs don't count at all. A sentence is compared with a few landmark words by the sum over its words;
-the Nyström method turns those sums into features, on which a linear support vector machine is
-trained with labelled sentences. A document is as toxic as its worst sentence.
-
-Since the machine is linear in the kernel, a word adds a fixed amount to its sentence, and only
-words that hold the letters of a landmark in order can add anything.
+match, and signs don't count at all. A passage of a few sentences is compared with landmark
+words by the sum over its words; the Nyström method turns those sums into features, on which a
+linear support vector machine is trained with labelled texts. A text is as toxic as its worst
+passage: one plain insult is enough, while a word that clean texts also hold now and then has
+to come up more often.
+
+Since the machine is linear in the kernel, a word adds a fixed amount to its passage, and only
+words that hold the letters of a landmark in order can add anything. Very long words, rows of
+single letters and text without spaces are searched for places that hold a landmark's letters.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +31,17 @@ DECAY = 0.9
 OTHER_WORD = 0.5
 LANDMARKS = 128
 SAMPLE = 4000
-LONGEST = 40
+LONGEST = 40  # letters of a word that is compared as a whole
+SENTENCE_SHARE = 0.3  # weight of single sentences in training, next to 1 for whole texts
+RARE = 50  # toxic sentences for each clean passage near a landmark, for it to be enough alone
+HALF = 64  # words; a passage is two halves, and each half is in two passages
 
 _CHARS = np.arange(256, dtype=np.uint8)  # letters in lower case, digits and parts of other letters
 _CHARS[65:91] += 32
 _CHARS[[b for b in range(128) if not chr(b).isalnum()]] = 0
 _BITS = np.zeros(256, np.uint64)
 _BITS[_CHARS > 0] = np.uint64(1) << (_CHARS[_CHARS > 0].astype(np.uint64) % np.uint64(64))
-_SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
+_DRAWN_OUT = re.compile(rb"([a-z])\1{2,}")
 SENTENCES = re.compile(r"(?<=[.!?])\s+|\n+")
 
 
@@ -64,17 +71,37 @@ def _rows(words: list[bytes]) -> np.ndarray:
 
 
 def spelled(word: bytes) -> bytes:
-    """A word's letters in lower case, without the signs around and between them."""
-    return _CHARS[np.frombuffer(word, np.uint8)].tobytes().replace(b"\0", b"")
+    """A word's letters in lower case, without signs; a letter drawn out longer than two counts twice."""
+    letters = _CHARS[np.frombuffer(word, np.uint8)].tobytes().replace(b"\0", b"")
+    return _DRAWN_OUT.sub(rb"\1\1", letters)
+
+
+@lru_cache(maxsize=1024)
+def _spread(landmark: bytes) -> re.Pattern:
+    """A landmark's letters in order, with up to two others between each."""
+    return re.compile(b".{0,2}?".join(re.escape(landmark[k : k + 1]) for k in range(len(landmark))), re.DOTALL)
+
+
+def places(text: bytes, landmarks: list[bytes]) -> set[bytes]:
+    """The parts of a long run of letters that may be a landmark."""
+    return {m[0] for mark in landmarks for m in _spread(mark).finditer(text)}
 
 
 @dataclass
 class Units:
-    """Words near a landmark: the word's sentence and its likeness to every landmark."""
+    """Words near a landmark: the half passage of each and its likeness to every landmark."""
 
-    sentence: np.ndarray
+    half: np.ndarray
     likeness: np.ndarray
-    sentence_text: np.ndarray  # the text of each sentence
+    half_text: np.ndarray  # the text of each half
+
+    def passages(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sums of the units' values (or rows of values) over each passage, and its text."""
+        sums = np.zeros((len(self.half_text) + 1, *values.shape[1:]))
+        np.add.at(sums, self.half, values)
+        on = np.append(self.half_text[1:] == self.half_text[:-1], False)
+        both = sums[:-1] + sums[1:] * on.reshape(-1, *[1] * (values.ndim - 1))
+        return both, self.half_text
 
 
 def near_landmarks(column: pa.Array, landmarks: list[bytes]) -> Units:
@@ -82,32 +109,38 @@ def near_landmarks(column: pa.Array, landmarks: list[bytes]) -> Units:
     data, offsets = utf8(column)
     words = words_of(data, offsets, caseless=True)
     n = len(words.starts)
-    text = np.repeat(np.arange(len(column)), np.diff(words.first))
+    halves = -(-np.diff(words.first) // HALF)
+    half_text = np.repeat(np.arange(len(column)), halves)
     if not n or not landmarks:
-        return Units(np.zeros(0, np.int64), np.zeros((0, len(landmarks))), text[:0])
-    lines = np.append(0, np.cumsum(data == 10))[words.starts]
-    opens = np.ones(n, bool)
-    opens[1:] = (text[1:] != text[:-1]) | (lines[1:] != lines[:-1]) | _SENTENCE_END[data[words.ends[:-1] - 1]]
-    sentence = np.cumsum(opens) - 1
+        return Units(np.zeros(0, np.int64), np.zeros((0, len(landmarks))), half_text)
+    text = np.repeat(np.arange(len(column)), np.diff(words.first))
+    half = (np.cumsum(halves) - halves)[text] + (np.arange(n) - words.first[text]) // HALF
 
     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     held = np.bitwise_or.reduceat(_BITS[data], words.starts)[first]
-    held[(words.ends - words.starts)[first] > LONGEST] = 0
+    letters = _letters(landmarks)
     chosen = np.zeros(len(first), bool)
-    for g in _letters(landmarks):
+    for g in letters:
         chosen |= _holds(held, g)
     place = np.cumsum(chosen) - 1
     units = [spelled(data[words.starts[k] : words.ends[k]].tobytes()) for k in first[chosen]]
     at = np.flatnonzero(chosen[which])
-    at, which = sentence[at], place[which[at]]
+    long = [(k, units[place[which[k]]]) for k in at if len(units[place[which[k]]]) > LONGEST]
+    units = [u if len(u) <= LONGEST else b"" for u in units]
+    at, which = half[at], place[which[at]]
 
-    whole_words = len(units)
     single = np.flatnonzero(np.diff(np.append(0, np.append((words.ends - words.starts) == 1, False).astype(np.int8))))
     for i, j in zip(single[::2], single[1::2]):
-        if 4 <= j - i <= LONGEST:  # an insult spelled letter by letter
-            units.append(spelled(data[words.starts[i:j]].tobytes()))
-            which, at = np.append(which, len(units) - 1), np.append(at, sentence[i])
-    return Units(at, likeness(units, landmarks, whole_words)[which], text[opens])
+        if j - i >= 4:  # an insult spelled letter by letter
+            for k in range(i, j, LONGEST):  # a long run in parts that overlap, each in its own place
+                long.append((k, spelled(data[words.starts[k] : words.ends[min(j, k + 2 * LONGEST) - 1]].tobytes())))
+    whole_words = len(units)
+    more = [(half[k], found) for k, run in long
+            for found in places(run, [m for m, g in zip(landmarks, letters) if not g & ~_letters([run])[0]])]
+    units += [found for _, found in more]
+    at = np.append(at, np.array([k for k, _ in more], np.int64))
+    which = np.append(which, np.arange(whole_words, len(units)))
+    return Units(at, likeness(units, landmarks, whole_words)[which], half_text)
 
 
 def _letters(words: list[bytes]) -> np.ndarray:
@@ -177,11 +210,11 @@ class ToxicityModel:
     bias: float
 
     def worst(self, column: pa.Array) -> np.ndarray:
-        """The machine's value of each text's worst sentence."""
+        """The machine's value of each text's worst passage."""
         units = near_landmarks(column, self.landmarks)
-        sums = np.bincount(units.sentence, units.likeness @ self.weights, minlength=len(units.sentence_text))
+        sums, text = units.passages(units.likeness @ self.weights)
         out = np.zeros(len(column))
-        np.maximum.at(out, units.sentence_text, sums)
+        np.maximum.at(out, text, sums)
         return out + self.bias
 
     def scores(self, column: pa.Array) -> np.ndarray:
@@ -194,8 +227,18 @@ def choose_landmarks(toxic: set[str], clean: set[str], n: int = LANDMARKS) -> li
     Each distinct sentence counts once, so a sentence that many documents copy has no weight
     of its own.
     """
+    def words(sentence: str) -> set[bytes]:
+        out = set()
+        for word in {spelled(x) for x in sentence.encode().split()}:
+            if len(word) <= LONGEST:
+                out.add(word)
+            else:  # text without spaces: two to four characters may be a word
+                run = word.decode(errors="ignore")
+                out |= {run[k : k + n].encode() for n in (2, 3, 4) for k in range(len(run) - n + 1)}
+        return {w for w in out if len(w) >= 3}
+
     def count(sentences: set[str]) -> Counter:
-        return Counter(w for s in sentences for w in {spelled(x) for x in s.encode().split()} if 3 <= len(w) <= LONGEST)
+        return Counter(w for s in sentences for w in words(s))
 
     bad, good = count(toxic), count(clean)
     share = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
@@ -211,42 +254,50 @@ def choose_landmarks(toxic: set[str], clean: set[str], n: int = LANDMARKS) -> li
     return sorted(likely, key=lambda w: (-ranked[w], w))[:n]
 
 
-def train(sample: list[tuple[str, int]], *, steps: int = 3000, strength: float = 1e-3, seed: int = 3) -> ToxicityModel:
-    """Fit the landmarks and the machine on documents labelled 1 (toxic) or 0.
+def train(sample: list[tuple[str, int]], *, rounds: int = 4, steps: int = 1500, strength: float = 1e-3, seed: int = 3) -> ToxicityModel:
+    """Fit the landmarks and the machine on texts labelled 1 (toxic) or 0.
 
-    Every sentence of a clean document is clean. A toxic document's sentences that hold no
-    landmark say nothing about toxicity and are left out.
+    Every passage of a clean text is clean, and at least the worst one of a toxic text is toxic.
+    Which one that is, the machine of the round before says. Single sentences count as toxic by
+    themselves if they are near a landmark that clean texts hardly ever come near.
     """
-    by = {y: {s for text, label in sample if int(label) == y for s in SENTENCES.split(text) if s.strip()} for y in (0, 1)}
-    toxic, clean = by[1] - by[0], by[0]
-    landmarks = choose_landmarks(toxic, clean)
+    texts = {y: sorted({text for text, label in sample if int(label) == y}) for y in (0, 1)}
+    by = {y: {s for text in texts[y] for s in SENTENCES.split(text) if s.strip()} for y in (0, 1)}
+    landmarks = choose_landmarks(by[1] - by[0], by[0])
     if not landmarks:
         return ToxicityModel([], np.zeros(0), -1.0)
 
-    def sums(sentences: set[str]) -> np.ndarray:
-        column = pa.array(sorted(sentences), pa.string())
-        units = near_landmarks(column, landmarks)
-        out = np.zeros((len(column), len(landmarks)))
-        np.add.at(out, units.sentence_text[units.sentence], units.likeness)
-        return out
-
-    x1, x0 = sums(toxic), sums(clean)
-    x1 = x1[x1.max(axis=1) > 0.5]
+    column = pa.array(texts[1] + texts[0], pa.string())
+    units = near_landmarks(column, landmarks)
+    sums, text = units.passages(units.likeness)
+    near = np.flatnonzero(sums.any(axis=1))  # all other passages are alike: zero
+    sums, text = sums[near], text[near]
+    alone = near_landmarks(pa.array(sorted(by[1] - by[0]), pa.string()), landmarks)
+    single = alone.passages(alone.likeness)[0]
+    sure = (single > 0.5).sum(axis=0) > RARE * (sums[text >= len(texts[1])] > 0.5).sum(axis=0)
+    single = single[(single[:, sure] > 0.5).any(axis=1)]
     between = likeness(landmarks, landmarks).astype(np.float64)
     values, vectors = np.linalg.eigh((between + between.T) / 2)
     root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
-    # Most clean sentences hold nothing like a landmark: they are one row with their weight.
-    near = x0[x0.any(axis=1)]
-    x = np.concatenate([x1, near, np.zeros((1, len(landmarks)))]) @ root
-    y = np.repeat([1.0, -1.0], [len(x1), len(near) + 1])
-    share = np.where(y > 0, 0.5 / max(1, len(x1)), 0.5 / max(1, len(x0)))
-    share[-1] *= len(x0) - len(near)
-    w, b = np.zeros(len(landmarks)), 0.0
-    for t in range(1, steps + 1):
-        wrong = share * y * (y * (x @ w + b) < 1)
-        step = 10 / np.sqrt(t)
-        w += step * (x.T @ wrong - strength * w)
-        b += step * wrong.sum()
+    x = sums @ root
+    sizes = [len(texts[1]), len(texts[0]), len(single)]
+    y = np.repeat([1.0, -1.0, 1.0], sizes)
+    share = np.repeat([0.5 / max(1, sizes[0]), 0.5 / max(1, sizes[1]), SENTENCE_SHARE / max(1, sizes[2])], sizes)
+    w, b = root @ np.ones(len(landmarks)), 0.0
+    for _ in range(rounds):
+        worst = np.zeros((len(column), len(landmarks)))
+        order = np.lexsort((x @ w, text))
+        last = np.flatnonzero(np.append(text[order][1:] != text[order][:-1], True)) if len(order) else order
+        chosen = order[last]
+        chosen = chosen[x[chosen] @ w > 0]
+        worst[text[chosen]] = x[chosen]
+        examples = np.concatenate([worst, single @ root])
+        w, b = np.zeros(len(landmarks)), 0.0
+        for t in range(1, steps + 1):
+            wrong = share * y * (y * (examples @ w + b) < 1)
+            step = 10 / np.sqrt(t)
+            w += step * (examples.T @ wrong - strength * w)
+            b += step * wrong.sum()
     return ToxicityModel(landmarks, root @ w, float(b))
 
 
