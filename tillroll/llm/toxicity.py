@@ -254,6 +254,18 @@ def choose_landmarks(toxic: set[str], clean: set[str], n: int = LANDMARKS) -> li
     return sorted(likely, key=lambda w: (-ranked[w], w))[:n]
 
 
+def _near_passages(texts: list[str], landmarks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Likeness to each landmark of all passages that have any, and the text of each."""
+    sums, owner = [np.zeros((0, len(landmarks)))], [np.zeros(0, np.int64)]
+    for at in range(0, len(texts), 500):  # a few at a time, for the memory
+        units = near_landmarks(pa.array(texts[at : at + 500], pa.string()), landmarks)
+        found, text = units.passages(units.likeness)
+        near = np.flatnonzero(found.any(axis=1))  # all other passages are alike: zero
+        sums.append(found[near])
+        owner.append(text[near] + at)
+    return np.concatenate(sums), np.concatenate(owner)
+
+
 def train(sample: list[tuple[str, int]], *, rounds: int = 4, steps: int = 1500, strength: float = 1e-3, seed: int = 3) -> ToxicityModel:
     """Fit the landmarks and the machine on texts labelled 1 (toxic) or 0.
 
@@ -267,13 +279,8 @@ def train(sample: list[tuple[str, int]], *, rounds: int = 4, steps: int = 1500,
     if not landmarks:
         return ToxicityModel([], np.zeros(0), -1.0)
 
-    column = pa.array(texts[1] + texts[0], pa.string())
-    units = near_landmarks(column, landmarks)
-    sums, text = units.passages(units.likeness)
-    near = np.flatnonzero(sums.any(axis=1))  # all other passages are alike: zero
-    sums, text = sums[near], text[near]
-    alone = near_landmarks(pa.array(sorted(by[1] - by[0]), pa.string()), landmarks)
-    single = alone.passages(alone.likeness)[0]
+    sums, text = _near_passages(texts[1] + texts[0], landmarks)
+    single = _near_passages(sorted(by[1] - by[0]), landmarks)[0]
     sure = (single > 0.5).sum(axis=0) > RARE * (sums[text >= len(texts[1])] > 0.5).sum(axis=0)
     single = single[(single[:, sure] > 0.5).any(axis=1)]
     between = likeness(landmarks, landmarks).astype(np.float64)
@@ -285,7 +292,7 @@ def train(sample: list[tuple[str, int]], *, rounds: int = 4, steps: int = 1500,
     share = np.repeat([0.5 / max(1, sizes[0]), 0.5 / max(1, sizes[1]), SENTENCE_SHARE / max(1, sizes[2])], sizes)
     w, b = root @ np.ones(len(landmarks)), 0.0
     for _ in range(rounds):
-        worst = np.zeros((len(column), len(landmarks)))
+        worst = np.zeros((sizes[0] + sizes[1], len(landmarks)))
         order = np.lexsort((x @ w, text))
         last = np.flatnonzero(np.append(text[order][1:] != text[order][:-1], True)) if len(order) else order
         chosen = order[last]
