@@ -1,11 +1,14 @@
 """Clean documents line by line, then reject those that lose too much.
 
-A line goes when it repeats an earlier line of its document or fails one of these rules:
+A line goes when it fails one of these rules:
 
 * punctuation: it is longer than a heading and no sentence ends in it, or many of its words carry
   runs of symbols;
 * navigation: separators such as ``|`` or ``»`` split it into short labels;
-* boilerplate: it is short and holds a stock phrase of web pages.
+* boilerplate: stock phrases of web pages make up half of it or more.
+
+Repeated lines are counted but stay: refrains and source code need them. Lines that look like
+source code are not held to the rules for sentences and labels.
 
 Where a text is wrapped to a width, lines that end in mid-sentence are joined with the next ones first,
 and what the rules pass as one line stays whole.
@@ -45,7 +48,8 @@ SENTENCE_END = re.compile(rf"[.!?:;\"'”’»)\]」』）】》{OTHER_MARKS}]\Z
 #: Thai and Lao have no such marks: a space ends the sentence.
 SENTENCE_BREAK = re.compile(rf"[.!?:;\u0e00-\u0eff]\s|[{OTHER_MARKS}]")
 SEPARATORS = re.compile(r"[|»›•·]|(?<=\s)[>/](?=\s)")
-SYMBOL_RUN = re.compile(r"[!?#*$%&=~^_+<>|-]{2,}(?=[\s.,]|$)")
+SYMBOL_RUN = re.compile(r"(?<=[^\s!?#*$%&=~^_+<>|-])[!?#*$%&=~^_+<>|-]{2,}(?=[\s.,]|$)")
+CODE = re.compile(r"[={}\\]|;$|\w\(|\w\[|\w::\w|\s\s#|^(?://|/\*|#|--|>>>|(?:from|import|return)\s)")
 STOCK_PHRASES = re.compile(
     r"(?i)\b(?:all rights reserved|cookie policy|accept (?:all )?cookies|privacy policy|terms of (?:use|service)|"
     r"sign (?:in|up)|log ?in|subscribe to|click here|read more|share this|skip to content|enable javascript|lorem ipsum)\b"
@@ -57,13 +61,17 @@ def good_line(line: str) -> bool:
     line = line.strip(SPACES)
     spaces = line.count(" ")
     if spaces >= HEADING_WORDS and not SENTENCE_END.search(line, len(line) - 1) and not SENTENCE_BREAK.search(line):
-        return False
-    if 4 * len(SYMBOL_RUN.findall(line)) > spaces + 1:
+        return bool(CODE.search(line))
+    runs = len(SYMBOL_RUN.findall(line))
+    if runs >= 3 and 4 * runs > spaces + 1:
         return False
     marks = len(SEPARATORS.findall(line))
-    if marks >= 2 and 6 * marks > spaces + 1:
+    if marks >= 2 and 6 * marks > spaces + 1 and not CODE.search(line):
         return False
-    return spaces >= 30 or not STOCK_PHRASES.search(line)
+    if not STOCK_PHRASES.search(line):
+        return True
+    words = len(SEPARATORS.sub(" ", line).split())
+    return 2 * sum(len(phrase.split()) for phrase in STOCK_PHRASES.findall(line)) < words
 
 
 def paragraphs(lines: list[str]) -> list[list[int]]:
@@ -100,10 +108,8 @@ def clean_lines(text: str) -> tuple[list[str], int, int]:
     for k, line in enumerate(lines):
         if not line.strip(SPACES):
             judge_block()
-        elif line in seen:
-            good[k] = False
-            repeated += 1
         else:
+            repeated += line in seen
             seen.add(line)
             block.append(k)
     judge_block()
