@@ -45,10 +45,14 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
             end = at + PIECE
             while end < len(text) and text[end].isalpha():
                 end += 1
-            parts.append(gram_counts(text[at:end]))
+            parts.append(_piece_counts(text[at:end]))
             at = end
         grams, which = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
         return grams, np.bincount(which, np.concatenate([n for _, n in parts])).astype(np.int64)
+    return _piece_counts(text)
+
+
+def _piece_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     c = np.zeros(len(points) + 2, np.uint64)
     c[1:-1] = _letters()[points]
