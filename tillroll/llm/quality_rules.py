@@ -5,7 +5,7 @@ A line goes when it fails one of these rules:
 * punctuation: it is longer than a heading and no sentence ends in it, or many of its words carry
   runs of symbols;
 * navigation: separators such as ``|`` or ``»`` split it into short labels;
-* boilerplate: stock phrases of web pages make up half of it or more.
+* boilerplate: it is short, and stock phrases of web pages make up half of it or more.
 
 Repeated lines are counted but stay: refrains and source code need them. Lines that look like
 source code are not held to the rules for sentences and labels.
@@ -48,7 +48,7 @@ SENTENCE_END = re.compile(rf"[.!?:;\"'”’»)\]」』）】》{OTHER_MARKS}]\Z
 #: Thai and Lao have no such marks: a space ends the sentence.
 SENTENCE_BREAK = re.compile(rf"[.!?:;\u0e00-\u0eff]\s|[{OTHER_MARKS}]")
 SEPARATORS = re.compile(r"[|»›•·]|(?<=\s)[>/](?=\s)")
-SYMBOL_RUN = re.compile(r"(?<=[^\s!?#*$%&=~^_+<>|-])[!?#*$%&=~^_+<>|-]{2,}(?=[\s.,]|$)")
+SYMBOL_RUN = re.compile(r"[!?#*$%&=~^_+<>|-]{2,}(?=[\s.,]|$)")
 CODE = re.compile(r"[={}\\]|;$|\w\(|\w\[|\w::\w|\s\s#|^(?://|/\*|#|--|>>>|(?:from|import|return)\s)")
 STOCK_PHRASES = re.compile(
     r"(?i)\b(?:all rights reserved|cookie policy|accept (?:all )?cookies|privacy policy|terms of (?:use|service)|"
@@ -62,13 +62,13 @@ def good_line(line: str) -> bool:
     spaces = line.count(" ")
     if spaces >= HEADING_WORDS and not SENTENCE_END.search(line, len(line) - 1) and not SENTENCE_BREAK.search(line):
         return bool(CODE.search(line))
-    runs = len(SYMBOL_RUN.findall(line))
-    if runs >= 3 and 4 * runs > spaces + 1:
+    runs = [m.start() for m in SYMBOL_RUN.finditer(line)]
+    if len(runs) >= 3 and 4 * sum(k > 0 and line[k - 1] not in SPACES for k in runs) > spaces + 1:
         return False
     marks = len(SEPARATORS.findall(line))
     if marks >= 2 and 6 * marks > spaces + 1 and not CODE.search(line):
         return False
-    if not STOCK_PHRASES.search(line):
+    if spaces >= 30 or not STOCK_PHRASES.search(line):
         return True
     words = len(SEPARATORS.sub(" ", line).split())
     return 2 * sum(len(phrase.split()) for phrase in STOCK_PHRASES.findall(line)) < words
