@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -83,6 +84,7 @@ def whiten(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", *,
         table = MLUtils.convertVectorColumnsFromML(numbered.select("place", array_to_vector(centred).alias("centred")), "centred")
         block_rows = max(BLOCK_ROWS, -(-n // MOST_BLOCKS))  # the driver plans with one key for each block
         rows = IndexedRowMatrix(table, n, size).toBlockMatrix(block_rows, size)
+        rows.persist(StorageLevel.MEMORY_AND_DISK)  # three products read the blocks; lost ones are made again
         found, axes = np.linalg.eigh(scatter(rows) / n)
         found, axes = np.maximum(found[::-1], 0), axes[:, ::-1]
     varied = int((found[:most] > LEAST_VARIANCE * found[:1]).sum())
