@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import compare, duckdb_over
-from tillroll.operators import baskets, cleaning, kpis, migration, quality, refunds, reports, rfm, rollups
+from tillroll.operators import baskets, cleaning, corrections, customers, kpis, migration, pricing, quality, refunds, reports, rfm, rollups
 from tillroll.plans import jobs
 
 CHECKED = {
@@ -45,6 +45,12 @@ CHECKED = {
     "rank_score": rfm.RANK_SCORE_SQL,
     "customer_segments": rfm.CUSTOMER_SEGMENTS_SQL,
     "segment_migration": migration.SEGMENT_MIGRATION_SQL,
+    "lapsing_customers": customers.LAPSING_CUSTOMERS_SQL,
+    "customer_id_variants": customers.CUSTOMER_ID_VARIANTS_SQL,
+    "list_price_discounts": pricing.LIST_PRICE_DISCOUNTS_SQL,
+    "revenue_change_drivers": pricing.REVENUE_CHANGE_DRIVERS_SQL,
+    "revenue_restatements": corrections.REVENUE_RESTATEMENTS_SQL,
+    "date_repairs": corrections.DATE_REPAIRS_SQL,
     "refund_matches": refunds.REFUND_MATCHES_SQL,
     "monthly_net_revenue": refunds.MONTHLY_NET_REVENUE_SQL,
     "frequently_bought_together": baskets.FREQUENTLY_BOUGHT_TOGETHER_SQL,

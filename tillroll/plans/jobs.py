@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, baskets, cleaning, kpis, migration, quality, refunds, reports, rfm, rollups
+from tillroll.operators import (
+    approx, baskets, cleaning, corrections, customers, demand, kpis, migration, pricing, quality, refunds, reports, rfm, rollups,
+)
 from tillroll.plans import batch
 from tillroll.plans.storage import materialize, scratch_folder
 from tillroll.sources import csv, tables
@@ -234,6 +236,42 @@ def segment_migration(spark: SparkSession, root: str) -> DataFrame:
     return migration.segment_migration(_Run(spark, root).clean)
 
 
+def lapsing_customers(spark: SparkSession, root: str) -> DataFrame:
+    days = customers.purchase_days(_Run(spark, root, shared=False).clean)
+    return customers.lapsing_customers(materialize(days, "purchase-days"))
+
+
+def customer_id_variants(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_id_variants(_Run(spark, root, shared=False).clean)
+
+
+# Prices and demand.
+
+
+def list_price_discounts(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.list_price_discounts(_Run(spark, root, shared=False).clean, tables.stock_codes(spark, root))
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.revenue_change_drivers(_Run(spark, root, shared=False).clean)
+
+
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    months = demand.product_months(_Run(spark, root, shared=False).clean)
+    return demand.product_demand_forecast(materialize(months, "product-months"), tables.stock_codes(spark, root))
+
+
+# Corrections.
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.revenue_restatements(tables.raw_lines(spark, root))
+
+
+def date_repairs(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.date_repairs(tables.invoice_lines(spark, root), tables.export_files(spark, root))
+
+
 # Refunds.
 
 
