@@ -17,10 +17,14 @@ import pyarrow as pa
 from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 NEIGHBOURS = 20
-QUERY_ROWS = 2048
-CANDIDATE_ROWS = 16384
+
+# Components in one block: 65,536 queries and 16,384 candidates of 64 components each. The
+# larger the queries' blocks, the fewer copies of every candidate are sent.
+QUERY_COMPONENTS = 1 << 22
+CANDIDATE_COMPONENTS = 1 << 20
 
 
 def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,8 +62,8 @@ def valid(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _blocks(vectors: DataFrame, rows: int) -> int:
-    return max(1, -(-vectors.count() // rows))
+def _blocks(vectors: DataFrame, components: int) -> int:
+    return max(1, -(-(vectors.agg(F.sum("_size")).first()[0] or 0) // components))
 
 
 def nearest(vectors: DataFrame, queries: Column, id: str = "vec_id", vector: str = "embedding", *, k: int = NEIGHBOURS) -> DataFrame:
@@ -71,11 +75,14 @@ def nearest(vectors: DataFrame, queries: Column, id: str = "vec_id", vector: str
     with a vector that is null, empty, zero or holds a null or non-finite component, take no
     part. Repeated ids are one row of unspecified choice among their vectors' results.
     """
+    # Single precision is sent as it is; the tasks compute in double precision.
+    single = vectors.schema[vector].dataType.elementType == FloatType()
+    sent = F.col(vector) if single else F.col(vector).cast("array<double>")
     rows = vectors.where(valid(F.col(vector)) & F.col(id).isNotNull()).select(
-        F.col(id).cast("long").alias("_id"), F.col(vector).cast("array<double>").alias("_vector"), queries.alias("_asks")
+        F.col(id).cast("long").alias("_id"), sent.alias("_vector"), queries.alias("_asks")
     ).withColumn("_size", F.size("_vector"))
     asking = rows.where("_asks").drop("_asks")
-    asked_blocks, blocks = _blocks(asking, QUERY_ROWS), _blocks(rows, CANDIDATE_ROWS)
+    asked_blocks, blocks = _blocks(asking, QUERY_COMPONENTS), _blocks(rows, CANDIDATE_COMPONENTS)
 
     def tiles(side: DataFrame, own: int, other: int, first: bool) -> DataFrame:
         mine = F.pmod(F.xxhash64("_id"), F.lit(own))
@@ -94,7 +101,7 @@ def nearest(vectors: DataFrame, queries: Column, id: str = "vec_id", vector: str
                 (t.column(3).combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(t.num_rows, -1), t.column(2).to_numpy())
                 for t in (left, right)
             )
-            found = list(nearest_in_block(q, q_ids, r, r_ids, k))
+            found = list(nearest_in_block(q.astype(np.float64), q_ids, r.astype(np.float64), r_ids, k))
         a, b, c = zip(*found) if found else ((), (), ())
         return pa.table({"query_id": pa.array(a, pa.int64()), "id": pa.array(b, pa.int64()), "score": pa.array(c, pa.float64())})
 
