@@ -45,6 +45,23 @@ def test_components(spark):
     assert found == {2: 1, 3: 1, 9: 8} | {100 + i: 100 for i in range(1, 50)}
 
 
+def test_components_of_chains_and_hubs(spark):
+    pick = random.Random(6)
+    names = pick.sample(range(10**6), 3000)
+    # A chain, a hub in the middle of its numbers, and loose random links.
+    links = list(zip(names[:200], names[1:200])) + [(names[300], other) for other in names[301:2000]]
+    links += [tuple(pick.sample(names[2000:], 2)) for _ in range(450)]
+    root = {i: i for link in links for i in link}
+    for _ in range(len(root)):
+        before = dict(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    found = components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert {r.id: r.root for r in found} == {i: r for i, r in root.items() if i != r} and len(found) == len({r.id for r in found})
+
+
 def _groups(texts: dict[int, str], percent: int) -> dict[int, int]:
     """Smallest reachable id by comparing all pairs."""
     sets = {}
@@ -246,8 +263,8 @@ def test_nearest_equals_brute_force(spark, monkeypatch):
     vectors[10:20] = vectors[0]  # ties
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (None, [1.0] * 16), (904, [1.0])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
-    monkeypatch.setattr(nearest, "CANDIDATE_ROWS", 150)
-    monkeypatch.setattr(nearest, "QUERY_ROWS", 9)
+    monkeypatch.setattr(nearest, "CANDIDATE_COMPONENTS", 16 * 150)
+    monkeypatch.setattr(nearest, "QUERY_COMPONENTS", 16 * 9)
     found = collections.defaultdict(list)
     for r in sorted(nearest.nearest(table, F.col("vec_id") % 20 == 0).collect()):
         found[r.query_id].append(r.vec_id)
