@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 
 from tillroll.functions.columns import apply_na_tokens
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, rollups
 from tillroll.streaming.ingest import EXPORT_SCHEMA
 
 LINES = [
@@ -53,3 +53,11 @@ def test_lines_are_shuffled_once(exported):
     for found in (cleaning.line_fates(exported), cleaning.classify_groups(apply_na_tokens(exported))):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_top_products_of_a_written_table(exported):
+    clean = cleaning.sales_clean(apply_na_tokens(exported))
+    expected = [("C", "JUG", 3, 1, 0), ("A", "MUG", 3, 2, 1)]
+    for top in (rollups.top_products(clean), rollups.top_products_of_written(clean)):
+        assert top.columns == ["StockCode", "Description", "Total_Revenue", "Units_Sold", "Times_Ordered"]
+        assert sorted(tuple(r) for r in top.collect()) == sorted(expected)

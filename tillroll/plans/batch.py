@@ -1,9 +1,8 @@
 """The whole batch run and the reporting entry points.
 
 ``clean_and_analyse`` reads the raw lines once: the duplicate groups are
-built by one scan and one shuffle and written as a table partitioned by
-fate, the fact table and the cancellations are written from their
-partitions, and every analysis (written by concurrent jobs) then reads the
+built by one shuffle and written as a table, the fact table and the
+cancellations are written from it, and every analysis (written by concurrent jobs) then reads the
 written fact table (columnar, pruned to the columns it needs) instead of
 recomputing the cleaning. Written tables cut the lineage, so a lost
 executor only recomputes its share of the current stage. Each output is
@@ -54,9 +53,7 @@ def clean_and_analyse(spark: SparkSession, lines: DataFrame, out_dir: str, paral
     Returns one row per written output: table_name and rows.
     """
     out = out_dir.rstrip("/")
-    groups = cleaning.classify_groups(lines)
-    groups.write.mode("overwrite").partitionBy("fate").parquet(f"{out}/_line_groups")
-    groups = read_written(groups, f"{out}/_line_groups")
+    groups = _write(cleaning.classify_groups(lines), f"{out}/_line_groups")
     clean = _write(cleaning.clean_from_groups(groups), f"{out}/sales_clean")
     cancelled = _write(cleaning.cancellations_from_groups(groups), f"{out}/cancellations")
     counts = _write(cleaning.step_counts(groups), f"{out}/_step_counts")
@@ -74,7 +71,7 @@ def clean_and_analyse(spark: SparkSession, lines: DataFrame, out_dir: str, paral
             "cleaning_log": pool.submit(_write, cleaning.cleaning_log_from_counts(counts), f"{out}/cleaning_log"),
             "monthly_revenue": pool.submit(_write, rollups.monthly_revenue(clean), f"{out}/monthly_revenue"),
             "revenue_by_country": pool.submit(countries),
-            "top_products": pool.submit(_write, rollups.top_products(clean), f"{out}/top_products"),
+            "top_products": pool.submit(_write, rollups.top_products_of_written(clean), f"{out}/top_products"),
             "customer_segments": pool.submit(customers),
         }
         done = {name: future.result() for name, future in first.items()}
