@@ -11,6 +11,7 @@ import pytest
 
 from tillroll.functions.columns import apply_na_tokens
 from tillroll.operators import cleaning, rollups
+from tillroll.sources import csv
 from tillroll.streaming.ingest import EXPORT_SCHEMA
 
 LINES = [
@@ -61,3 +62,10 @@ def test_top_products_of_a_written_table(exported):
     for top in (rollups.top_products(clean), rollups.top_products_of_written(clean)):
         assert top.columns == ["StockCode", "Description", "Total_Revenue", "Units_Sold", "Times_Ordered"]
         assert sorted(tuple(r) for r in top.collect()) == sorted(expected)
+
+
+def test_compressed_csv_export_returns_the_same_rows(exported, tmp_path):
+    clean = cleaning.sales_clean(apply_na_tokens(exported))
+    back = csv.csv_export(clean, str(tmp_path / "export"), compression="gzip")
+    assert sorted(map(str, back.collect())) == sorted(map(str, clean.collect()))
+    assert list((tmp_path / "export").glob("*.csv.gz"))
