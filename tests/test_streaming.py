@@ -88,3 +88,19 @@ def test_late_lines_warn_per_file(spark, files_per_trigger):
         # The limit is 9 June: the cancellation reopens May.
         (3, dt.datetime(2023, 7, 15, 8, 0), 2023, 5, 0, Decimal("0.00"), 1, True),
     ]
+
+
+def test_a_batch_reads_its_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    rows = [(*r, 1, i + 1, dt.datetime(2023, 6, 10, 8, 0)) for i, r in enumerate(FIRST + SECOND)]
+    batch = spark.createDataFrame(rows, EXPORT_SCHEMA).mapInArrow(counted, EXPORT_SCHEMA)
+    stream = ExportStream(spark, "", tempfile.mkdtemp(prefix="tillroll-state-"), running=("monthly_revenue", "cleaning_log"))
+    stream.process_batch(batch, 0)
+    assert read.value == len(rows)
+    assert {r.step: r.rows_removed for r in stream.current("cleaning_log").collect()}["2-duplicates"] == 1
